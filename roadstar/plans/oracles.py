@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) of the queries whose result SQL can state.
+
+Each statement reads the input tables registered as views under their own
+names and states what the query returns, independently of the Spark plans.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
