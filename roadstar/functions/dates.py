@@ -25,7 +25,8 @@ CARNIVAL_WINDOWS = {
     2025: ("2025-02-28", "2025-03-05"),
 }
 
-# Shapes a raw date can take, each with the positions of year, month and day.
+# Shapes a raw date can take; each is then parsed strictly by its own pattern
+# (``yy`` reads as 2000 + yy), so an impossible day gives NULL.
 _ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 _DMY4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _DMY2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
@@ -53,19 +54,10 @@ def parse_date(c: Column | str) -> Column:
     other text give NULL.
     """
     s = F.trim(_col(c))
-
-    def build(pattern: str, y: int, m: int, d: int, century: int = 0) -> Column:
-        def part(i: int) -> Column:
-            return F.regexp_extract(s, pattern, i).try_cast("int")
-
-        year = part(y) + F.lit(century) if century else part(y)
-        text = F.format_string("%04d-%02d-%02d", year, part(m), part(d))
-        return F.try_to_date(text, "yyyy-MM-dd")
-
     return (
-        F.when(s.rlike(_ISO), build(_ISO, 1, 2, 3))
-        .when(s.rlike(_DMY4), build(_DMY4, 3, 2, 1))
-        .when(s.rlike(_DMY2), build(_DMY2, 3, 2, 1, century=2000))
+        F.when(s.rlike(_ISO), F.try_to_date(s, "yyyy-M-d"))
+        .when(s.rlike(_DMY4), F.try_to_date(s, "d/M/yyyy"))
+        .when(s.rlike(_DMY2), F.try_to_date(s, "d/M/yy"))
     )
 
 

@@ -23,9 +23,13 @@ def _col(c: Column | str) -> Column:
 
 
 def is_missing_token(c: Column | str) -> Column:
-    """True for the empty string or a missing-value token; NULL stays NULL."""
+    """True for the empty string or a missing-value token; NULL stays NULL.
+
+    Every token is at most four bytes long, so the byte length (constant time)
+    rules out most values before any comparison.
+    """
     c = _col(c)
-    return (c == F.lit("")) | c.isin(MISSING_TOKENS)
+    return (F.octet_length(c) <= F.lit(4)) & c.isin([""] + MISSING_TOKENS)
 
 
 def null_if_missing(c: Column | str) -> Column:

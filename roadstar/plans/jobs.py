@@ -49,15 +49,15 @@ from roadstar.sources.staging import (
     truncate_staging,
     work_database,
 )
-from roadstar.sources.tables import new_run_dir, read_table, shared_root, unique_name
+from roadstar.sources.tables import new_run_dir, read_table, shared_root, spread_small_input, unique_name
 
 # The cut between the existing star and a newly landed batch.
 BATCH_CUT = "2025-01-01 00:00:00"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw accident records table."""
-    return read_table(spark, folder, "accident_records")
+    """The raw accident records table, spread over the cores if read in few splits."""
+    return spread_small_input(read_table(spark, folder, "accident_records"))
 
 
 def staged(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -511,8 +511,8 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # --- raw landing files --------------------------------------------------------
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw file lines table."""
-    return read_table(spark, folder, "csv_lines")
+    """The raw file lines table, spread over the cores if read in few splits."""
+    return spread_small_input(read_table(spark, folder, "csv_lines"))
 
 
 def landing_file_list(spark: SparkSession, folder: str) -> DataFrame:

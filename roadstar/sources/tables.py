@@ -18,6 +18,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the session has cores.
+
+    Parquet splits at row-group boundaries, so a small file written as one row
+    group is scanned by one task and all per-row parsing would run on one
+    core.  Such an input is dealt round-robin over the cores; filters and
+    column pruning still reach the scan below the exchange.  A large input
+    already has more splits than cores and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
