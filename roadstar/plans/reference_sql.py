@@ -340,3 +340,68 @@ DIMENSION_ATTRIBUTES_SQL: dict[str, str] = {
     "dim_conditions": DIM_CONDITIONS_ATTRIBUTES_SQL,
     "dim_cause": DIM_CAUSE_ATTRIBUTES_SQL,
 }
+
+_ALL_RAW = _RAW + ["latitude", "longitude", "regional", "delegacia", "uop"]
+_DAYS = """days AS (
+  SELECT DISTINCT lower(trim(holiday)) AS holiday,
+    CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM holiday_windows WHERE last_day IS NOT NULL AND first_day <= last_day)"""
+_NULLED_DATE = _date("CASE WHEN data_inversa IN " + _TOKENS + " THEN NULL ELSE data_inversa END")
+
+RESENT_ACCIDENT_IDS_SQL = f"""
+WITH lines AS (SELECT DISTINCT id, source_file, line_no, {', '.join(_ALL_RAW[1:])} FROM accident_records)
+SELECT id, COUNT(*) AS lines, COUNT(DISTINCT source_file) AS files,
+  COUNT(DISTINCT row({', '.join(_ALL_RAW[1:])})) AS versions
+FROM lines GROUP BY id HAVING COUNT(*) > 1"""
+
+HOLIDAY_FLAG_FROM_CALENDAR_SQL = f"""
+WITH {_DAYS},
+dates AS (SELECT DISTINCT d FROM (SELECT {_NULLED_DATE} AS d FROM accident_records) WHERE d IS NOT NULL)
+SELECT d AS data_completa,
+  coalesce(list_sort(list(DISTINCT holiday) FILTER (WHERE holiday IS NOT NULL)), CAST([] AS VARCHAR[])) AS holidays,
+  coalesce(bool_or(holiday = 'carnaval'), false) AS carnaval
+FROM dates LEFT JOIN days ON days.day = dates.d GROUP BY d"""
+
+HOLIDAY_DAILY_RATES_SQL = STAGED_ROWS_SQL + f""", {_DAYS}
+SELECT holiday, COUNT(*) AS total_acidentes, COUNT(DISTINCT data_completa) AS dias_analisados,
+  CAST(coalesce(SUM(mortos), 0) AS BIGINT) AS total_mortos,
+  round_even(COUNT(*) * 1.0 / COUNT(DISTINCT data_completa) * 100, 0) / 100 AS media_acidentes_por_dia
+FROM staged JOIN days ON days.day = staged.data_completa GROUP BY holiday"""
+
+LANDING_FILE_LIST_SQL = """
+SELECT file_path, regexp_extract(file_path, '([^/]+)$', 1) AS file_name, COUNT(*) AS line_count,
+  CAST(row_number() OVER (ORDER BY regexp_extract(file_path, '([^/]+)$', 1), file_path) AS INTEGER) AS load_order
+FROM csv_lines WHERE regexp_matches(file_path, '^dados/[^/]+[.]csv$') GROUP BY file_path"""
+
+
+def _invalid(c: str) -> str:
+    if c == "data_inversa":
+        return f"({_date(c)}) IS NULL"
+    if c == "horario":
+        return f"({_canonical_time(c)}) IS NULL"
+    if c == "br":
+        return f"({_br(c)}) IS NULL"
+    if c == "km":
+        return f"({_km(c)}) IS NULL"
+    if c == "id" or c in _COUNTS:
+        return f"NOT regexp_matches({c}, '^[+-]?[0-9]+$')"
+    if c in ("latitude", "longitude"):
+        return f"NOT regexp_matches(replace({c}, ',', '.'), '{_PLAIN}')"
+    return "false"
+
+
+DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"COUNT(*) FILTER (WHERE {c} IN {_TOKENS}) AS token_count, "
+    f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_TOKENS} AND {_invalid(c)}) AS invalid_count "
+    f"FROM accident_records"
+    for c in _ALL_RAW
+)
+
+ORACLE_SQL.update({
+    "resent_accident_ids": RESENT_ACCIDENT_IDS_SQL,
+    "holiday_flag_from_calendar": HOLIDAY_FLAG_FROM_CALENDAR_SQL,
+    "holiday_daily_rates": HOLIDAY_DAILY_RATES_SQL,
+    "landing_file_list": LANDING_FILE_LIST_SQL,
+    "data_quality_profile": DATA_QUALITY_PROFILE_SQL,
+})

@@ -94,3 +94,31 @@ def test_staging_and_report(lines):
 def test_carnival_raw_counts_skip_files_without_state(lines):
     got = {r.ano: r.qtd_acidentes for r in raw_loads.carnival_raw_counts(lines).collect()}
     assert got == {2015: 6}
+
+
+def test_resume_loads_only_uncommitted_files_once(spark, lines):
+    import datetime as dt
+
+    from roadstar.schemas import FILE_STAGING_SCHEMA
+    from roadstar.sources.staging import create_staging, read_staging, work_database
+    from roadstar.sources.tables import new_run_dir, shared_root, unique_name
+
+    t = dt.datetime(2026, 1, 20, 2, 0)
+    # Made-up load log: a.csv committed; b.csv failed; c.csv stopped mid-file.
+    runs = spark.createDataFrame(
+        [(1, "dados/a.csv", t, t, "committed"), (1, "dados/b.csv", t, t, "failed"), (1, "dados/c.csv", t, None, None)],
+        raw_loads.LOG_SCHEMA,
+    )
+    db = work_database(spark, f"{shared_root(spark)}/roadstar/warehouse")
+    table = create_staging(spark, f"{db}.{unique_name('resume_test')}", FILE_STAGING_SCHEMA)
+    run = new_run_dir(spark, "resume-test")
+    done = raw_loads.resume_load(spark, lines, runs, table, f"{run}/log", f"{run}/pending")
+    assert done == ["dados/b.csv", "dados/c.csv", "dados/d.csv", "dados/e.csv", "dados/f.csv", "dados/g.csv"]
+    loaded = read_staging(spark, table, FILE_STAGING_SCHEMA)
+    counts = {r.source_file: r["count"] for r in loaded.groupBy("source_file").count().collect()}
+    assert counts == {"b.csv": 2, "c.csv": 2, "d.csv": 1}
+    log = spark.read.parquet(f"{run}/log")
+    assert log.where("status = 'committed'").count() == 6
+    again = raw_loads.resume_load(spark, lines, runs.unionByName(log), table, f"{run}/log2", f"{run}/pending2")
+    assert again == []
+    assert read_staging(spark, table, FILE_STAGING_SCHEMA).count() == 5

@@ -71,3 +71,10 @@ def test_publish_blocks_violations_and_keeps_previous(spark, folder):
     assert not second.published
     assert ("dm_local", "max_length:municipio") in {(t, r) for t, r, _ in second.violations}
     assert warehouse.latest_run(spark, root) == first.run
+
+
+def test_staged_plus_quarantined_equals_input(spark, folder):
+    from roadstar.operators.cleaning import quarantine_records
+
+    raw = jobs.records(spark, folder)
+    assert jobs.staged(spark, folder).count() + quarantine_records(raw).count() == raw.count()
