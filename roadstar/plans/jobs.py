@@ -230,8 +230,8 @@ def approx_top_causes(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_accident_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of staged records describing the same accident."""
-    shared_root(spark)
-    return components.duplicate_accident_groups(staged(spark, folder))
+    work = new_run_dir(spark, "duplicate_groups")
+    return components.duplicate_accident_groups(staged(spark, folder), work)
 
 
 # --- dimensions and the star ---------------------------------------------------

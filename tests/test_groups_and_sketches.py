@@ -13,6 +13,7 @@ from roadstar.operators import approx
 from roadstar.operators.components import duplicate_accident_groups
 from roadstar.operators.upserts import merge_latest
 from roadstar.plans import jobs
+from roadstar.sources.tables import new_run_dir
 
 
 def brute_force_groups(rows):
@@ -58,14 +59,16 @@ def test_groups_on_chains(spark):
             (5,) + base[:3] + (None,) + base[4:]]
     df = spark.createDataFrame(rows, "id long, d string, horario string, br string, km double, municipio string")
     staged = df.select("id", F.to_date("d").alias("data_completa"), "horario", "br", "km", "municipio")
-    got = {r.id: (r.group_id, r.group_size) for r in duplicate_accident_groups(staged).collect()}
+    groups = duplicate_accident_groups(staged, new_run_dir(spark, "groups-test"))
+    got = {r.id: (r.group_id, r.group_size) for r in groups.collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
 
 
 def test_groups_match_brute_force(spark):
     staged = jobs.staged(spark, f"{data_dir()}/odd")
     expected = brute_force_groups(event_rows(staged))
-    got = {r.id: (r.group_id, r.group_size) for r in duplicate_accident_groups(staged).collect()}
+    groups = duplicate_accident_groups(staged, new_run_dir(spark, "groups-test"))
+    got = {r.id: (r.group_id, r.group_size) for r in groups.collect()}
     assert got == expected
 
 
