@@ -65,6 +65,17 @@ def staged(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> Data
     return stage_records(records(spark, folder), keep=keep)
 
 
+def written_staging(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staging rows written once to a new run folder and read back.
+
+    Jobs that read staging many times (several star tables, two stars) read
+    this copy instead of parsing the raw records again for every branch.
+    """
+    path = f"{new_run_dir(spark, 'staging')}/staging_sinistros"
+    staged(spark, folder, keep).write.partitionBy("ano").parquet(path)
+    return spark.read.parquet(path)
+
+
 def star(spark: SparkSession, folder: str) -> Star:
     """The star built from the accident records' staging rows (not written)."""
     return build_star(staged(spark, folder))
@@ -266,7 +277,7 @@ def _late(rows: DataFrame) -> DataFrame:
 
 def dimension_key_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Keys unique, and unchanged for members of an earlier, smaller build."""
-    rows = staged(spark, folder, keep=("ingested_at",))
+    rows = written_staging(spark, folder, keep=("ingested_at",))
     parts = []
     for table in DIMENSION_TABLES:
         key = STAR_KEYS[table]
@@ -301,7 +312,7 @@ def merge_location_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every schema rule of the star built from the records, with violations."""
-    return check_constraints(star(spark, folder))
+    return check_constraints(build_star(written_staging(spark, folder)))
 
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,7 +332,7 @@ def load_star_partial_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_batch_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star of early rows, append the later batch, count each table."""
-    rows = staged(spark, folder, keep=("ingested_at",))
+    rows = written_staging(spark, folder, keep=("ingested_at",))
     root = new_run_dir(spark, "star")
     first = warehouse.write_checked_star(build_star(_early(rows).drop("ingested_at")), root)
     after = warehouse.append_batch(first.star, _late(rows).drop("ingested_at"))
@@ -352,7 +363,7 @@ def _stack(df: DataFrame, names: list[str], value: str) -> DataFrame:
 
 def staging_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Staging against the star: counts, measure totals, report totals, orphans."""
-    rows = staged(spark, folder)
+    rows = written_staging(spark, folder)
     s = build_star(rows)
     expected = _stack(rows.agg(
         F.count(F.lit(1)).alias("fact_rows"), F.sum("mortos").alias("mortos_total"),
@@ -493,14 +504,14 @@ def holiday_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def partial_key_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, facts and deaths with full keys against partial keys."""
-    rows = staged(spark, folder)
+    rows = written_staging(spark, folder)
     return reports.partial_key_inflation(build_star(rows), build_partial_star(rows))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard's four results as tables and return them stacked."""
     run = new_run_dir(spark, "dashboard")
-    results = reports.dashboard_results(star(spark, folder))
+    results = reports.dashboard_results(build_star(written_staging(spark, folder)))
     written = {}
     for name, df in results.items():
         df.write.parquet(f"{run}/{name}")

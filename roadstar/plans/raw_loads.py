@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadstar.functions import carnival_flag, null_if_missing, parse_date, state_matches
 from roadstar.operators.cleaning import stage_records
 from roadstar.schemas import FILE_STAGING_SCHEMA
+from roadstar.sources.csv_folder import folder_label, write_folder_lines
 from roadstar.sources.landing import (
     bind_lines,
     file_headers,
@@ -75,6 +76,21 @@ def carnival_raw_counts(lines: DataFrame, folder: str = "dados", uf: str = "BA")
     return rows.groupBy(F.year("d").alias("ano")).agg(F.count(F.lit(1)).cast("long").alias("qtd_acidentes"))
 
 
+def load_folder(spark: SparkSession, folder: str, staging_table: str, work_dir: str,
+                uf: str = "BA") -> DataFrame:
+    """Load a landing folder of CSV files into staging; return the per-file report.
+
+    The folder's ``*.csv`` files are read into a lines table under
+    ``work_dir``, cleaned into staging rows (each with its file name) and
+    appended to ``staging_table``.
+    """
+    lines = write_folder_lines(spark, folder, work_dir)
+    label = folder_label(folder)
+    append_staging(stage_landing_files(lines, label, uf), staging_table, FILE_STAGING_SCHEMA)
+    loaded = spark.table(staging_table)
+    return load_report(lines, loaded, label)
+
+
 def committed_files(runs: DataFrame) -> DataFrame:
     """Files some earlier attempt committed (failed or stopped ones wrote nothing)."""
     return runs.where(F.col("status") == F.lit("committed")).select("file_path").distinct()

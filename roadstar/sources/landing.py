@@ -19,6 +19,8 @@ lines themselves are parsed where they are read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ _BOM_HEX = "EFBBBF"
 
 def landing_pattern(folder: str = "dados") -> str:
     """File paths directly inside ``folder`` ending in ``.csv`` exactly."""
-    return "^" + folder.rstrip("/").replace(".", r"\.") + r"/[^/]+\.csv$"
+    return "^" + re.escape(folder.rstrip("/")) + r"/[^/]+\.csv$"
 
 
 def landing_lines(lines: DataFrame, folder: str = "dados") -> DataFrame:

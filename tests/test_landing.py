@@ -6,6 +6,7 @@ Every file here is made up for the test.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadstar.plans import raw_loads
 from roadstar.sources.landing import file_encodings, file_headers, landing_files, parse_raw_lines
@@ -122,3 +123,66 @@ def test_resume_loads_only_uncommitted_files_once(spark, lines):
     again = raw_loads.resume_load(spark, lines, runs.unionByName(log), table, f"{run}/log2", f"{run}/pending2")
     assert again == []
     assert read_staging(spark, table, FILE_STAGING_SCHEMA).count() == 5
+
+
+def test_folder_of_files_reads_like_the_lines_table(spark, lines, tmp_path):
+    from roadstar.sources.csv_folder import write_folder_lines
+
+    folder = tmp_path / "dados"
+    folder.mkdir()
+    (folder / "old").mkdir()
+    for r in lines.collect():
+        name = r.file_path.split("/", 1)[1]
+        target = folder / name
+        with open(target, "ab") as fh:
+            fh.write(bytes(r.content) + b"\n")
+    got = write_folder_lines(spark, str(folder), str(tmp_path / "work"))
+    expected = lines.where("file_path rlike '^dados/[^/]+[.]csv$'")
+    # The text source drops a byte-order mark at the start of a file.
+    unbommed = F.when(F.hex(F.substring("content", 1, 3)) == "EFBBBF", F.expr("substr(content, 4)")).otherwise(
+        F.col("content"))
+    cols = ["file_path", "line_no", unbommed.alias("content")]
+    assert got.count() == expected.count()
+    assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
+
+
+def test_folder_load_reports_every_file(spark, tmp_path):
+    from roadstar.plans.raw_loads import load_folder
+    from roadstar.schemas import FILE_STAGING_SCHEMA
+    from roadstar.sources.staging import create_staging, work_database
+    from roadstar.sources.tables import shared_root, unique_name
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    h = "id;data_inversa;horario;uf;km;municipio\n"
+    (folder / "a.csv").write_bytes((h + "1;13/02/2015;10:00:00;BA;1,5;ILHÉUS\n").encode("latin-1"))
+    (folder / "b.csv").write_bytes(BOM + (h + "2;2015-02-14;11:00:00;ba;2;JEQUIÉ\n3;x;1:00;SP;1;Y\n").encode())
+    (folder / "c.csv").write_bytes(b"id;uf\n4;BA\n")
+    db = work_database(spark, f"{shared_root(spark)}/roadstar/warehouse")
+    table = create_staging(spark, f"{db}.{unique_name('folder_test')}", FILE_STAGING_SCHEMA)
+    report = {r.file_name: (r.status, r.rows_loaded)
+              for r in load_folder(spark, str(folder), table, str(tmp_path / "work")).collect()}
+    assert report == {"a.csv": ("loaded", 1), "b.csv": ("loaded", 1), "c.csv": ("rejected", 0)}
+    names = {r.municipio for r in spark.table(table).collect()}
+    assert names == {"ILHÉUS", "JEQUIÉ"}
+
+
+def test_line_numbers_exact_across_file_blocks(spark, tmp_path):
+    from roadstar.sources.csv_folder import write_folder_lines
+
+    folder = tmp_path / "many"
+    folder.mkdir()
+    (folder / "big.csv").write_text("".join(f"line-{n};{'x' * (n % 37)}\n" for n in range(1, 3001)))
+    (folder / "small.csv").write_text("h\nline-2\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = write_folder_lines(spark, str(folder), str(tmp_path / "work"))
+        blocks = spark.read.parquet(str(tmp_path / "work" / "positions")).select("block").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert blocks > 5
+    rows = got.where("file_path = 'many/big.csv'").collect()
+    assert len(rows) == 3000
+    assert all(bytes(r.content).split(b";")[0] == f"line-{r.line_no}".encode() for r in rows)
+    assert {r.line_no for r in got.where("file_path = 'many/small.csv'").collect()} == {1, 2}
