@@ -21,11 +21,40 @@ from roadstar.operators.constraints import check_constraints
 from roadstar.operators.dimensions import DIMENSIONS, conform, insert_missing_members
 from roadstar.operators.facts import lookup_fact
 from roadstar.operators.star import Star, build_star
-from roadstar.schemas import DIMENSION_TABLES, STAR_SCHEMAS
+from roadstar.schemas import DIMENSION_TABLES, MAX_LENGTHS, STAR_SCHEMAS
 
 MARKER = "_published"
 
 
+# Measures default to 0 when an insert leaves them out, as the schema declares.
+_DEFAULT_ZERO = {"qtd_pessoas", "qtd_mortos", "qtd_feridos", "qtd_veiculos", "qtd_ilesos"}
+
+
+def star_ddl(database: str) -> list[str]:
+    """CREATE TABLE statements of the five star tables in ``database``.
+
+    Limited text columns are declared ``VARCHAR(n)`` as in the warehouse
+    schema, so a catalog write of a longer value fails; measures default to 0.
+    """
+    statements = []
+    for name, schema in STAR_SCHEMAS.items():
+        limits = MAX_LENGTHS.get(name, {})
+        cols = []
+        for f in schema.fields:
+            t = f"VARCHAR({limits[f.name]})" if f.name in limits else f.dataType.simpleString().upper()
+            default = " DEFAULT 0" if f.name in _DEFAULT_ZERO else ""
+            cols.append(f"`{f.name}` {t}{default}")
+        statements.append(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({', '.join(cols)}) USING parquet")
+    return statements
+
+
+def create_star_tables(spark: SparkSession, database: str) -> list[str]:
+    """Create the five empty star tables in ``database``; return their names."""
+    for ddl in star_ddl(database):
+        spark.sql(ddl)
+    return [f"{database}.{name}" for name in STAR_SCHEMAS]
+
+
 class StarConstraintError(RuntimeError):
     """A built star broke a rule of the warehouse schema and was not published."""
 
