@@ -11,7 +11,8 @@ from roadstar.sources.tables import shared_root, unique_name
 
 
 def test_create_star_tables(spark):
-    db = work_database(spark, f"{shared_root(spark)}/roadstar/ddl", unique_name("star_ddl"))
+    name = unique_name("star_ddl")
+    db = work_database(spark, f"{shared_root(spark)}/roadstar/{name}", name)
     names = create_star_tables(spark, db)
     for name in names:
         table = name.split(".")[1]
