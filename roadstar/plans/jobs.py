@@ -310,9 +310,19 @@ def merge_location_members(spark: SparkSession, folder: str) -> DataFrame:
     return insert_missing_members(existing, incoming, "dm_local")
 
 
+def written_star(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> Star:
+    """The star of the staged records written to a new run folder and read back.
+
+    Not published: checks and reconciliations read the written tables, the
+    way publishing checks them, instead of recomputing each dimension.
+    """
+    rows = written_staging(spark, folder) if rows is None else rows
+    return warehouse.write_star(build_star(rows), f"{new_run_dir(spark, 'star')}/unpublished")
+
+
 def star_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every schema rule of the star built from the records, with violations."""
-    return check_constraints(build_star(written_staging(spark, folder)))
+    return check_constraints(written_star(spark, folder))
 
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,7 +374,7 @@ def _stack(df: DataFrame, names: list[str], value: str) -> DataFrame:
 def staging_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Staging against the star: counts, measure totals, report totals, orphans."""
     rows = written_staging(spark, folder)
-    s = build_star(rows)
+    s = written_star(spark, folder, rows)
     expected = _stack(rows.agg(
         F.count(F.lit(1)).alias("fact_rows"), F.sum("mortos").alias("mortos_total"),
         F.sum("feridos").alias("feridos_total"), F.sum("pessoas").alias("pessoas_total"),
