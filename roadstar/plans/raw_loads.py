@@ -96,6 +96,10 @@ def committed_files(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("status") == F.lit("committed")).select("file_path").distinct()
 
 
+def _has_rows_of(spark: SparkSession, staging_table: str, file_name: str) -> bool:
+    return spark.table(staging_table).where(F.col("source_file") == F.lit(file_name)).limit(1).count() > 0
+
+
 def resume_load(
     spark: SparkSession,
     lines: DataFrame,
@@ -112,11 +116,18 @@ def resume_load(
     job and written to ``work_path``, partitioned by file.  Then each file, in
     load order, is appended to staging from its own partition and its attempt
     (run id, times, status) is appended to the log at ``log_path``, so a stop
-    loses at most the file in progress.  Returns the files loaded.
+    loses at most the file in progress.  A file whose last attempt stopped
+    without a status may have stopped between its append and its log entry:
+    if staging already holds its rows it is logged as committed, not loaded
+    again.  Returns the files loaded or so recovered.
     """
     pending = landing_files(lines, folder).join(committed_files(runs), "file_path", "left_anti")
-    # One row per file: the load order is file metadata, not accident data.
+    # One row per file: the load order and stopped attempts are file metadata.
     order = [(r.file_path, r.file_name) for r in pending.orderBy("load_order").collect()]
+    last_status = runs.groupBy("file_path").agg(
+        F.max_by(F.col("status"), F.struct("started_at", "run_id")).alias("status")
+    )
+    stopped = {r.file_path for r in last_status.where(F.col("status").isNull()).collect()}
     if not order:
         return []
     pending_names = [name for _, name in order]
@@ -130,6 +141,10 @@ def resume_load(
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         status = "failed"
         try:
+            if path in stopped and _has_rows_of(spark, staging_table, name):
+                status = "committed"
+                done.append(path)
+                continue
             append_staging(prepared.where(F.col("source_file") == F.lit(name)), staging_table,
                            FILE_STAGING_SCHEMA)
             status = "committed"

@@ -123,6 +123,14 @@ def test_resume_loads_only_uncommitted_files_once(spark, lines):
     again = raw_loads.resume_load(spark, lines, runs.unionByName(log), table, f"{run}/log2", f"{run}/pending2")
     assert again == []
     assert read_staging(spark, table, FILE_STAGING_SCHEMA).count() == 5
+    # A stop between the append of b.csv and its log entry: its rows are in
+    # staging but its last attempt has no status.  It must not load twice.
+    t2 = dt.datetime(2026, 1, 21, 2, 0)
+    cut_log = log.where("file_path != 'dados/b.csv'").unionByName(
+        spark.createDataFrame([(2, "dados/b.csv", t2, None, None)], raw_loads.LOG_SCHEMA))
+    third = raw_loads.resume_load(spark, lines, runs.unionByName(cut_log), table, f"{run}/log3", f"{run}/pending3")
+    assert third == ["dados/b.csv"]
+    assert read_staging(spark, table, FILE_STAGING_SCHEMA).count() == 5
 
 
 def test_folder_of_files_reads_like_the_lines_table(spark, lines, tmp_path):
