@@ -88,13 +88,14 @@ def canonical_time(horario: Column | str) -> Column:
     """``H:mm`` or ``H:mm:ss`` with a valid hour, minute and second as ``HH:mm:ss``.
 
     ``6:30`` and ``06:30:00`` give ``06:30:00``; ``25:10:00``, ``xx:xx`` and
-    NULL give NULL.
+    NULL give NULL.  One pattern test checks the shape; the parts then come
+    from a plain split on ``:``.
     """
     h = _col(horario)
-    hour = F.regexp_extract(h, _TIME, 1).try_cast("int")
-    minute = F.regexp_extract(h, _TIME, 2).try_cast("int")
-    sec_text = F.regexp_extract(h, _TIME, 4)
-    second = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.try_cast("int"))
+    parts = F.split(h, ":")
+    hour = F.get(parts, 0).try_cast("int")
+    minute = F.get(parts, 1).try_cast("int")
+    second = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
     valid = h.rlike(_TIME) & (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(valid, F.format_string("%02d:%02d:%02d", hour, minute, second))
 
