@@ -506,6 +506,11 @@ def weekday_shift_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekday_shift_matrix(star(spark, folder))
 
 
+def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts and deaths per hour of the day."""
+    return reports.hourly_profile(star(spark, folder))
+
+
 def holiday_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rate for every holiday of the calendar table."""
     calendar = holiday_days(read_table(spark, folder, "holiday_windows"))

@@ -398,7 +398,13 @@ DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in _ALL_RAW
 )
 
+HOURLY_PROFILE_SQL = STAGED_ROWS_SQL + f"""
+SELECT CAST(substr({_canonical_time('horario')}, 1, 2) AS INTEGER) AS hora, COUNT(*) AS qtd_acidentes,
+  CAST(coalesce(SUM(mortos), 0) AS BIGINT) AS total_mortos
+FROM staged GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
 ORACLE_SQL.update({
+    "hourly_profile": HOURLY_PROFILE_SQL,
     "resent_accident_ids": RESENT_ACCIDENT_IDS_SQL,
     "holiday_flag_from_calendar": HOLIDAY_FLAG_FROM_CALENDAR_SQL,
     "holiday_daily_rates": HOLIDAY_DAILY_RATES_SQL,

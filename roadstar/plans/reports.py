@@ -291,6 +291,15 @@ def weekday_shift_matrix(star: Star) -> DataFrame:
     )
 
 
+def hourly_profile(star: Star) -> DataFrame:
+    """Facts and deaths per hour of the day (0-23; NULL for an unknown time)."""
+    hour = F.substring("horario", 1, 2).try_cast("int").alias("hora")
+    t = member_totals(star, "dm_tempo", [hour])
+    return t.groupBy("hora").agg(
+        F.sum("_n").cast("long").alias("qtd_acidentes"), sum_or_zero("_mortos").alias("total_mortos")
+    ).orderBy(F.asc_nulls_last("hora"))
+
+
 def holiday_daily_rates(star: Star, holiday_days: DataFrame) -> DataFrame:
     """Daily accident rate for every holiday of a calendar.
 

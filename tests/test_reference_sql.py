@@ -46,6 +46,7 @@ JOBS = {
     "holiday_daily_rates": jobs.holiday_daily_rates,
     "landing_file_list": jobs.landing_file_list,
     "data_quality_profile": jobs.data_quality_profile,
+    "hourly_profile": jobs.hourly_profile,
 }
 DIMENSIONS = {
     "dim_time": jobs.dim_time_job,
