@@ -77,7 +77,7 @@ def carnival_flag(date: Column | str) -> Column:
 def day_shift(horario: Column | str, start: str = "06:00", end: str = "18:00") -> Column:
     """``Dia`` when start <= text < end in code-point order, else ``Noite``.
 
-    A plain text comparison, as the source does, so an unpadded ``6:30:00`` and
+    A plain text comparison, so an unpadded ``6:30:00`` and
     a missing time are both ``Noite``.
     """
     h = _col(horario)

@@ -4,9 +4,10 @@ Full keys (the default) give one fact per staged row.  Because dimension keys
 are attribute hashes, each foreign key is computed from the staged row itself:
 the fact is a narrow projection of staging, with no lookup join.
 
-Partial keys reproduce the original warehouse load, which joined staging to
-each dimension on a subset of its attributes with plain equality: NULLs match
-nothing, so such rows vanish, and a row is repeated once per matching member.
+Partial keys join staging to each dimension on a subset of its attributes
+with plain equality: NULLs match nothing, so such rows vanish, and a row is
+repeated once per matching member.  That fact table is kept to measure how far
+a load keyed this way inflates the counts.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def lookup_fact(staged: DataFrame, dims: dict[str, DataFrame],
 
 
 def build_partial_fact(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Facts as the original load built them: partial keys, plain equality.
+    """Facts joined on partial keys with plain equality.
 
     Each staged row pairs with every member that equals it on the partial
     columns (time: date and canonical time; location: highway number, km text

@@ -336,7 +336,7 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_star_partial_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table built with the original partial join keys."""
+    """The fact table built with partial join keys (plain equality on a subset of attributes)."""
     return build_partial_star(staged(spark, folder)).ft_sinistros
 
 
