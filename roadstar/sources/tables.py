@@ -27,10 +27,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     column pruning still reach the scan below the exchange.  A large input
     already has more splits than cores and is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (remote clients) plan
+        # the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def shared_root(spark: SparkSession) -> str:
