@@ -268,11 +268,11 @@ def dim_cause_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _early(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("ingested_at") < F.lit(BATCH_CUT).cast("timestamp"))
+    return rows.where(F.col("ingested_at") < F.lit(BATCH_CUT).cast("timestamp_ntz"))
 
 
 def _late(rows: DataFrame) -> DataFrame:
-    return rows.where(~(F.col("ingested_at") < F.lit(BATCH_CUT).cast("timestamp")))
+    return rows.where(~(F.col("ingested_at") < F.lit(BATCH_CUT).cast("timestamp_ntz")))
 
 
 def dimension_key_stability(spark: SparkSession, folder: str) -> DataFrame:
