@@ -14,19 +14,20 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadstar.plans import jobs
 
 
 def available_jobs() -> dict:
-    """Public functions of the jobs module that take (spark, folder)."""
+    """Public functions of the jobs module that take (spark, folder) and return a DataFrame."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "folder"]:
+        sig = inspect.signature(fn)
+        returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+        if list(sig.parameters)[:2] == ["spark", "folder"] and returns_frame:
             out[name] = fn
     return out
 
