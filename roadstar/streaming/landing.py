@@ -65,14 +65,16 @@ def start_counts_stream(
 ) -> StreamingQuery:
     """Running accident and death counts per key, written as update batches.
 
-    State is one row per key.  Each micro-batch appends the keys it changed,
+    Deaths are summed from ``mortos`` when the rows carry it, else 0.  State
+    is one row per key.  Each micro-batch appends the keys it changed,
     tagged with its batch id, to ``updates_path``; :func:`current_counts`
     reads the newest value of every key.  A replayed batch appends the same
     values again, which changes nothing.
     """
+    deaths = F.sum("mortos") if "mortos" in rows.columns else F.lit(None)
     counts = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("qtd_acidentes"),
-        F.coalesce(F.sum("mortos"), F.lit(0)).cast("long").alias("total_mortos"),
+        F.coalesce(deaths, F.lit(0)).cast("long").alias("total_mortos"),
     )
     writer = (
         counts.writeStream.outputMode("update").foreachBatch(_append_updates(updates_path))
@@ -109,6 +111,6 @@ def carnival_rows(spark: SparkSession, landing: str, uf: str = "BA", files_per_b
     stream = record_stream(spark, landing, files_per_batch)
     d = parse_date(null_if_missing(F.col("data_inversa")))
     return (
-        stream.where(state_matches("uf", uf)).select(d.alias("d"), F.lit(None).cast("int").alias("mortos"))
-        .where(carnival_flag("d")).select(F.year("d").alias("ano"), "mortos")
+        stream.where(state_matches("uf", uf)).select(d.alias("d"))
+        .where(carnival_flag("d")).select(F.year("d").alias("ano"))
     )
