@@ -573,7 +573,8 @@ def raw_files_to_staging(spark: SparkSession, folder: str) -> DataFrame:
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: loaded, empty or rejected, with the rows it yields."""
     ls = lines(spark, folder)
-    return raw_loads.load_report(ls, raw_loads.stage_landing_files(ls))
+    headers = file_headers(ls)
+    return raw_loads.load_report(ls, raw_loads.stage_landing_files(ls, headers=headers), headers=headers)
 
 
 def resume_staging_load(spark: SparkSession, folder: str) -> DataFrame:

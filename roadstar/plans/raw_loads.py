@@ -27,10 +27,14 @@ from roadstar.sources.staging import append_staging
 LOG_SCHEMA = "run_id bigint, file_path string, started_at timestamp, finished_at timestamp, status string"
 
 
-def bound_landing_lines(lines: DataFrame, folder: str = "dados") -> DataFrame:
-    """Data lines of the landing files bound to the raw columns, with file flags."""
+def bound_landing_lines(lines: DataFrame, folder: str = "dados",
+                        headers: DataFrame | None = None) -> DataFrame:
+    """Data lines of the landing files bound to the raw columns, with file flags.
+
+    ``headers`` is :func:`file_headers`' output, computed here when not given.
+    """
     landing = landing_lines(lines, folder)
-    headers = file_headers(landing, folder)
+    headers = file_headers(landing, folder) if headers is None else headers
     return bind_lines(landing, headers)
 
 
@@ -41,17 +45,21 @@ def stage_bound_lines(bound: DataFrame, uf: str = "BA") -> DataFrame:
     return stage_records(usable, uf, keep=["source_file"], state_filter=state_filter)
 
 
-def stage_landing_files(lines: DataFrame, folder: str = "dados", uf: str = "BA") -> DataFrame:
+def stage_landing_files(lines: DataFrame, folder: str = "dados", uf: str = "BA",
+                        headers: DataFrame | None = None) -> DataFrame:
     """Staging rows of every landing file, each with the name of its file."""
-    return stage_bound_lines(bound_landing_lines(lines, folder), uf)
+    return stage_bound_lines(bound_landing_lines(lines, folder, headers), uf)
 
 
-def load_report(lines: DataFrame, staged: DataFrame, folder: str = "dados") -> DataFrame:
+def load_report(lines: DataFrame, staged: DataFrame, folder: str = "dados",
+                headers: DataFrame | None = None) -> DataFrame:
     """Per landing file: ``loaded``, ``empty`` or ``rejected``, and rows loaded.
 
-    ``staged`` is the staged rows of those files, with ``source_file``.
+    ``staged`` is the staged rows of those files, with ``source_file``;
+    ``headers`` the files' headers, computed here when not given.
     """
-    headers = file_headers(landing_lines(lines, folder), folder).select(
+    headers = file_headers(landing_lines(lines, folder), folder) if headers is None else headers
+    headers = headers.select(
         "file_name", (F.size("missing_required") > 0).alias("_rejected")
     )
     counts = staged.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("_n"))

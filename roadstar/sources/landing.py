@@ -113,9 +113,9 @@ def file_headers(lines: DataFrame, folder: str = "dados") -> DataFrame:
         F.array_contains("column_names", "uf").alias("has_uf"),
     )
     signature = F.concat_ws("\u0001", F.col("encoding"), F.concat_ws("\u0000", "column_names"))
-    groups = headers.select(signature.alias("_sig")).distinct()
-    groups = groups.select("_sig", F.row_number().over(Window.orderBy("_sig")).cast("int").alias("header_group"))
-    return headers.withColumn("_sig", signature).join(groups, "_sig").drop("_sig")
+    # One row per file: the ranking window never sees the lines themselves.
+    group = F.dense_rank().over(Window.orderBy(signature)).cast("int")
+    return headers.withColumn("header_group", group)
 
 
 def _positions(names: Column) -> list[Column]:
