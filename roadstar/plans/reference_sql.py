@@ -403,7 +403,34 @@ SELECT CAST(substr({_canonical_time('horario')}, 1, 2) AS INTEGER) AS hora, COUN
   CAST(coalesce(SUM(mortos), 0) AS BIGINT) AS total_mortos
 FROM staged GROUP BY 1 ORDER BY 1 NULLS LAST"""
 
+STAR_DENORMALIZED_SQL = STAGED_ROWS_SQL + f"""
+SELECT id AS id_original, pessoas AS qtd_pessoas, mortos AS qtd_mortos, feridos AS qtd_feridos,
+  veiculos AS qtd_veiculos, ilesos AS qtd_ilesos, data_completa, ano, mes, dia_semana,
+  {_canonical_time('horario')} AS horario, turno, flag_carnaval, uf, {_br('br')} AS br,
+  {_km_text('km')} AS km, municipio, causa_acidente AS causa_base, tipo_acidente,
+  classificacao_acidente AS classificacao
+FROM staged"""
+
+# Facts of the partial-key load without their (open) keys: each staged row
+# once per combination of members equal on the partial columns.
+PARTIAL_KEY_FACTS_SQL = STAGED_ROWS_SQL + f""",
+s AS (SELECT *, {_canonical_time('horario')} AS h, {_br('br')} AS b, {_km_text('km')} AS k FROM staged),
+t AS (SELECT DISTINCT data_completa, ano, mes, dia_semana, h, turno, flag_carnaval FROM s),
+l AS (SELECT DISTINCT uf, b, k, municipio FROM s),
+c AS (SELECT DISTINCT fase_dia, condicao_metereologica, tipo_pista, tracado_via, uso_solo, sentido_via FROM s),
+x AS (SELECT DISTINCT causa_acidente, tipo_acidente, classificacao_acidente FROM s)
+SELECT s.id AS id_original, s.pessoas AS qtd_pessoas, s.mortos AS qtd_mortos, s.feridos AS qtd_feridos,
+  s.veiculos AS qtd_veiculos, s.ilesos AS qtd_ilesos
+FROM s
+JOIN t ON s.data_completa = t.data_completa AND s.h = t.h
+JOIN l ON s.b = l.b AND s.k = l.k AND s.municipio = l.municipio
+JOIN c ON s.fase_dia = c.fase_dia AND s.condicao_metereologica = c.condicao_metereologica
+  AND s.tipo_pista = c.tipo_pista AND s.tracado_via = c.tracado_via
+JOIN x ON s.causa_acidente = x.causa_acidente AND s.tipo_acidente = x.tipo_acidente
+  AND s.classificacao_acidente = x.classificacao_acidente"""
+
 ORACLE_SQL.update({
+    "star_denormalized": STAR_DENORMALIZED_SQL,
     "hourly_profile": HOURLY_PROFILE_SQL,
     "resent_accident_ids": RESENT_ACCIDENT_IDS_SQL,
     "holiday_flag_from_calendar": HOLIDAY_FLAG_FROM_CALENDAR_SQL,

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir, duck_views, normalized
 from roadstar.plans import jobs
-from roadstar.plans.reference_sql import DIMENSION_ATTRIBUTES_SQL, ORACLE_SQL
+from roadstar.plans.reference_sql import DIMENSION_ATTRIBUTES_SQL, ORACLE_SQL, PARTIAL_KEY_FACTS_SQL
 
 JOBS = {
     "records_to_staging": jobs.records_to_staging,
@@ -47,6 +47,7 @@ JOBS = {
     "landing_file_list": jobs.landing_file_list,
     "data_quality_profile": jobs.data_quality_profile,
     "hourly_profile": jobs.hourly_profile,
+    "star_denormalized": jobs.star_denormalized,
 }
 DIMENSIONS = {
     "dim_time": jobs.dim_time_job,
@@ -83,3 +84,11 @@ def test_dimension_members_match_reference(spark, folder, name):
     assert got == expected
     assert dim.select(key).distinct().count() == dim.count()
     assert dim.where(f"{key} IS NULL").count() == 0
+
+
+def test_partial_key_facts_match_reference(spark, folder):
+    expected = normalized(duck_views(folder).execute(PARTIAL_KEY_FACTS_SQL).fetchall())
+    fact = jobs.load_star_partial_keys(spark, folder)
+    got = normalized(fact.select("id_original", "qtd_pessoas", "qtd_mortos", "qtd_feridos", "qtd_veiculos",
+                                 "qtd_ilesos").collect())
+    assert got == expected
