@@ -7,7 +7,6 @@ each run in a folder of its own, so runs never overwrite one another.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,43 +17,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the session has cores.
-
-    Parquet splits at row-group boundaries, so a small file written as one row
-    group is scanned by one task and all per-row parsing would run on one
-    core.  Such an input is dealt round-robin over the cores; filters and
-    column pruning still reach the scan below the exchange.  A large input
-    already has more splits than cores and is returned unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (remote clients) plan
-        # the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without one gets a fresh temporary folder, which
-    also becomes its checkpoint folder; a cluster session must name one.
+    ``spark.checkpoint.dir``, or the context's checkpoint folder, or else the
+    session's warehouse folder, which every executor can reach as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="roadstar-")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
