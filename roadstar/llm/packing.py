@@ -81,8 +81,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         size = 0
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + end
+            texts = ["" if t is None else t for t in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(texts)):
+                ids += end
                 total = len(ids) // 4
                 full = total - total % capacity
                 for at in range(0, full, capacity):

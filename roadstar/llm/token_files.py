@@ -106,8 +106,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tool.encode(text.as_py() or "") + end
+            texts = ["" if t is None else t for t in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tool.encode(texts)):
+                ids += end
                 starts.append(n_ids)
                 doc_ids.append(doc_id or 0)
                 unnamed += doc_id is None

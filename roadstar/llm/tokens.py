@@ -3,7 +3,8 @@
 A byte-level BPE tokenizer cuts a text into pieces before it merges bytes, and
 never merges across pieces.  Most pieces are words that come again and again,
 so each different word is encoded once by the ``tokenizers`` library and its
-ids are kept.
+ids are kept.  New words of letters alone are one piece each, so many of them
+go to the library in one call that skips the search for pieces.
 """
 
 from __future__ import annotations
@@ -11,16 +12,27 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
 #: A space before a visible character always starts a new piece.
 WORD_START = re.compile(r" (?=\S)")
-#: So does any character that isn't a letter or digit after one that is.
-WORD_END = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?=\W)")
-#: Words kept per worker; beyond it the store starts anew.
-KEPT_WORDS = 300_000
+#: So does a mark after a letter.
+MARKS = ".,;:!?"
+LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+#: Words that a worker keeps at least; it forgets those not seen of late from twice as many on.
+KEPT_WORDS = 400_000
+#: Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 64
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies spell a byte: visible Latin-1 characters stand for themselves, the rest follow from U+0100."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) if b in shown else chr(0x100 + hidden.index(b)) for b in range(256)}
 
 
 class Encoder:
@@ -32,7 +44,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         parsed = json.loads(definition)
         before = parsed["pre_tokenizer"] or {}
@@ -41,36 +53,55 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._added = [t["content"] for t in parsed["added_tokens"]]
         self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         self.vocabulary = self._tokenizer.get_vocab_size()
+        self._words_only = Tokenizer(self._tokenizer.model)
+        self._words_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._letters = _byte_letters()
+        self._opens = np.zeros(self.vocabulary, bool)
+        self._opens[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == self._letters[32]]] = True
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _plain(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, each with a space before it: a word starts where a token starts with a space."""
+        spelt = "\n ".join(["", *words]).encode().decode("latin-1").translate(self._letters).replace(self._letters[10], " ")
+        ids = np.array(self._words_only.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, "<u4")
+        data, starts = ids.tobytes(), (4 * np.flatnonzero(self._opens[ids])).tolist()
+        return [data[s:e] for s, e in zip(starts, [*starts[1:], len(data)])]
+
     def _learn(self, words: set[str]) -> None:
-        new = words - self._words.keys()
-        if len(self._words) + len(new) > KEPT_WORDS:
-            self._words.clear()
-            self._parts.clear()
-            new = words
-        words = list(new)
-        cut = [WORD_END.split(" " + w, maxsplit=1) for w in words]
-        new = list({p for parts in cut for p in parts} - self._parts.keys())
-        self._parts.update(zip(new, self._library(new)))
-        self._words.update((w, b"".join(map(self._parts.__getitem__, parts))) for w, parts in zip(words, cut))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if any(t in text for t in self._added):
-            return self._library([text])[0]
-        first, *words = WORD_START.split(text)
-        try:
-            rest = b"".join(map(self._words.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            rest = b"".join(map(self._words.__getitem__, words))
-        return (self._library([first])[0] if first else b"") + rest
+        """Encode words, each with a space before it."""
+        new = []
+        for w in words:
+            if w in self._earlier:
+                self._words[w] = self._earlier[w]
+            else:
+                new.append(w)
+        heads = [w.rstrip(MARKS) for w in new]
+        plain = list({h for h in heads if LETTERS(h)})
+        known = dict(zip(plain, self._plain(plain)))
+        tails = list({w[len(h):] for w, h in zip(new, heads) if h in known})
+        known_tails = dict(zip(tails, self._library(tails)))
+        self._words.update((w, known[h] + known_tails[w[len(h):]]) for w, h in zip(new, heads) if h in known)
+        others = [w for w, h in zip(new, heads) if h not in known]
+        self._words.update(zip(others, self._library([" " + w for w in others])))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[at:at + TEXTS_AT_ONCE]
+            # Special tokens may stand inside words; the library finds them.
+            cut = [[t] if any(a in t for a in self._added) else WORD_START.split(t) for t in some]
+            seen = {w for words in cut for w in words[1:]}
+            if len(self._words) > KEPT_WORDS:
+                self._earlier, self._words = self._words, {}
+            self._learn(seen.difference(self._words))
+            find = self._words.__getitem__
+            for first, words in zip(self._library([words[0] for words in cut]), cut):
+                yield first + b"".join(map(find, words[1:]))
 
 
 @lru_cache(maxsize=2)

@@ -30,7 +30,7 @@ def library_ids(text):
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.sampled_from(list("ab Zé9_'.,!s\n\t\r\x1f\xa0 ́ßж中²")) | st.characters(codec="utf-8"), max_size=40))
 def test_ids_equal_the_library(text):
-    assert np.frombuffer(encoder(DEFINITION).encode(text), "<u4").tolist() == library_ids(text)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(DEFINITION).encode([text, "x", text])] == [library_ids(t) for t in (text, "x", text)]
 
 
 @settings(max_examples=100, deadline=None)
