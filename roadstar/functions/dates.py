@@ -27,10 +27,13 @@ CARNIVAL_WINDOWS = {
 
 # Shapes a raw date can take; each is then parsed strictly by its own pattern
 # (``yy`` reads as 2000 + yy), so an impossible day gives NULL.
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _DMY4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _DMY2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 
+# Every character that counts as white space around a value.
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
 _TIME = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
 
 
@@ -53,9 +56,9 @@ def parse_date(c: Column | str) -> Column:
     by trying formats in turn; a day that does not exist (31/02/2015) and any
     other text give NULL.
     """
-    s = F.trim(_col(c))
+    s = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return (
-        F.when(s.rlike(_ISO), F.try_to_date(s, "yyyy-M-d"))
+        F.when(s.rlike(_ISO), F.try_to_date(s, "yyyy-MM-dd"))
         .when(s.rlike(_DMY4), F.try_to_date(s, "d/M/yyyy"))
         .when(s.rlike(_DMY2), F.try_to_date(s, "d/M/yy"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstar.functions import member_key
-from roadstar.operators.dimensions import DIMENSIONS, null_safe_condition
+from roadstar.operators.dimensions import DIMENSIONS
 from roadstar.schemas import DIMENSION_TABLES, FT_SINISTROS
 
 MEASURES = {
@@ -59,27 +59,21 @@ def build_fact(staged: DataFrame, key_offset: int | Column = 0) -> DataFrame:
     return rows.select(fact_row_key(key_offset).alias("sk_sinistro"), *FACT_COLUMNS[1:])
 
 
-def lookup_fact(staged: DataFrame, dims: dict[str, DataFrame],
-                key_offset: int | Column = 0) -> DataFrame:
-    """One fact per staged row, keys looked up in existing dimensions.
+def partial_attributes(staged: DataFrame) -> list[Column]:
+    """The attributes of a staged row that partial keys compare, named after table and attribute."""
+    found = []
+    for table, spec in DIMENSIONS.items():
+        derived = dict(zip(spec.attribute_names, spec.attributes()))
+        found += [derived[n].alias(f"_{table}_{n}") for n in spec.partial]
+    return found
 
-    Used when members may carry keys that were not derived from their
-    attributes (an inherited dimension).  Each lookup is an inner join on all
-    attributes with NULL equal to NULL; the dimensions hold one row per member,
-    so rows do not multiply.  Join strategy is left to adaptive execution,
-    which broadcasts a dimension only once its real size is known.
-    """
-    rows = staged
-    for table in DIMENSION_TABLES:
-        spec = DIMENSIONS[table]
-        names = spec.attribute_names
-        prefixed = [f"_{table}_{n}" for n in names]
-        lhs = rows.select("*", *[a.alias(p) for a, p in zip(spec.attributes(), prefixed)])
-        dim = dims[table].select(spec.key, *[F.col(n).alias(p) for n, p in zip(names, prefixed)])
-        joined = lhs.join(dim, null_safe_condition(lhs, dim, prefixed), "inner")
-        rows = joined.select(*[lhs[c] for c in rows.columns], dim[spec.key])
-    out = rows.select(*[DIMENSIONS[t].key for t in DIMENSION_TABLES], *_measures())
-    return out.select(fact_row_key(key_offset).alias("sk_sinistro"), *FACT_COLUMNS[1:])
+
+def partial_members(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per dimension the number of members (``_n_<table>``) that share each partial key."""
+    return {
+        table: dims[table].groupBy(*(F.col(n).alias(f"_{table}_{n}") for n in spec.partial)).agg(F.count(F.lit(1)).alias(f"_n_{table}"))
+        for table, spec in DIMENSIONS.items()
+    }
 
 
 def build_partial_fact(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -116,8 +116,3 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
         "source_file", "line_no", "id", "data_completa", "file_year",
         F.datediff("_arrived", "data_completa").alias("days_late"),
     )
-
-
-def provenance(raw: DataFrame) -> list[str]:
-    """The provenance columns present in a raw frame."""
-    return [c for c in PROVENANCE_COLUMNS if c in raw.columns]

@@ -29,9 +29,6 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {**self.dimensions, "ft_sinistros": self.ft_sinistros}
 
-    def with_fact(self, fact: DataFrame) -> Star:
-        return Star(**{**self.dimensions, "ft_sinistros": fact})
-
     def register_views(self, spark: SparkSession, prefix: str = "") -> None:
         """Register each table as a temporary view named after it."""
         for name, df in self.tables.items():

@@ -53,6 +53,8 @@ from roadstar.sources.tables import new_run_dir, read_table, shared_root, unique
 
 # The cut between the existing star and a newly landed batch.
 BATCH_CUT = "2025-01-01 00:00:00"
+# The first landing file, by name, that the second run of a load takes.
+SECOND_RUN_FROM = "acidentes2025"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,12 +343,11 @@ def load_star_partial_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_batch_to_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the star of early rows, append the later batch, count each table."""
+    """Write the star of early rows, add the later batch to it, count each table."""
     rows = written_staging(spark, folder, keep=("ingested_at",))
     root = new_run_dir(spark, "star")
     first = warehouse.write_checked_star(build_star(_early(rows).drop("ingested_at")), root)
-    after = warehouse.append_batch(first.star, _late(rows).drop("ingested_at"))
-    final = warehouse.write_checked_star(after, root).star
+    final = warehouse.write_checked_star(build_star(_late(rows).drop("ingested_at")), root, first.runs).star
     counts = [
         df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, df in final.tables.items()
@@ -359,7 +360,7 @@ def append_batch_to_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_denormalized(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact with its time, location and cause attributes."""
-    return reports.star_denormalized(star(spark, folder))
+    return reports.star_denormalized(written_star(spark, folder))
 
 
 def _stack(df: DataFrame, names: list[str], value: str) -> DataFrame:
@@ -520,7 +521,7 @@ def holiday_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
 def partial_key_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, facts and deaths with full keys against partial keys."""
     rows = written_staging(spark, folder)
-    return reports.partial_key_inflation(build_star(rows), build_partial_star(rows))
+    return reports.partial_key_inflation(rows, build_star(rows))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,10 +538,17 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # --- raw landing files --------------------------------------------------------
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw file lines table, spread over the cores if read in few splits."""
+    """The raw file lines table."""
     return read_table(spark, folder, "csv_lines")
 
 
+def written_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing files' headers, written and read back so that joins know how small they are."""
+    path = f"{new_run_dir(spark, 'headers')}/headers"
+    file_headers(lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def landing_file_list(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files in load order, with their line counts."""
     return landing_files(lines(spark, folder))
@@ -560,23 +568,35 @@ def file_header_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_raw_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every landing data line as named raw text fields."""
-    return parse_raw_lines(lines(spark, folder))
+    return parse_raw_lines(lines(spark, folder), headers=written_headers(spark, folder))
 
 
 def raw_files_to_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landing files into a new staging table; return its rows."""
-    table = _staging_table(spark, schema=FILE_STAGING_SCHEMA)
-    append_staging(raw_loads.stage_landing_files(lines(spark, folder)), table, FILE_STAGING_SCHEMA)
+    """Load the landing files into a new staging table, with a report beside it; return its rows."""
+    table, run = _staging_table(spark, schema=FILE_STAGING_SCHEMA), new_run_dir(spark, "load")
+    raw_loads.load_lines(lines(spark, folder), table, run)[1].write.parquet(f"{run}/report")
     return read_staging(spark, table, FILE_STAGING_SCHEMA)
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: loaded, empty or rejected, with the rows it yields."""
-    ls = lines(spark, folder)
-    headers = file_headers(ls)
+    ls, headers = lines(spark, folder), written_headers(spark, folder)
     return raw_loads.load_report(ls, raw_loads.stage_landing_files(ls, headers=headers), headers=headers)
 
 
+def landing_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing files into one lasting warehouse in two runs; report from its star after each."""
+    table, root = _staging_table(spark, schema=FILE_STAGING_SCHEMA), new_run_dir(spark, "warehouse")
+    early = F.regexp_extract("file_path", "([^/]+)$", 1) < SECOND_RUN_FROM
+    parts = []
+    for run, chosen in enumerate((early, ~early), 1):
+        work = f"{root}/load-{run}"
+        raw_loads.load_warehouse(lines(spark, folder).where(chosen), table, f"{root}/star", work).write.parquet(f"{work}/report")
+        results = reports.dashboard_results(warehouse.read_published_star(spark, f"{root}/star"))
+        parts.append(reports.stack_results(results).select(F.lit(run).alias("run"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 def resume_staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the stopped load: stage the files no run committed, one per commit."""
     run = new_run_dir(spark, "resume")

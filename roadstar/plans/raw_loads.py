@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadstar.functions import carnival_flag, null_if_missing, parse_date, state_matches
 from roadstar.operators.cleaning import stage_records
+from roadstar.plans.warehouse import add_to_warehouse, fits_schema
 from roadstar.schemas import FILE_STAGING_SCHEMA
 from roadstar.sources.csv_folder import folder_label, write_folder_lines
 from roadstar.sources.landing import (
@@ -24,7 +25,7 @@ from roadstar.sources.landing import (
 )
 from roadstar.sources.staging import append_staging
 
-LOG_SCHEMA = "run_id bigint, file_path string, started_at timestamp, finished_at timestamp, status string"
+LOG_SCHEMA = "run_id bigint, file_path string, started_at timestamp_ntz, finished_at timestamp_ntz, status string"
 
 
 def bound_landing_lines(lines: DataFrame, folder: str = "dados",
@@ -84,19 +85,45 @@ def carnival_raw_counts(lines: DataFrame, folder: str = "dados", uf: str = "BA")
     return rows.groupBy(F.year("d").alias("ano")).agg(F.count(F.lit(1)).cast("long").alias("qtd_acidentes"))
 
 
+def load_lines(lines: DataFrame, staging_table: str, work_dir: str, folder: str = "dados", uf: str = "BA") -> tuple[DataFrame, DataFrame]:
+    """Append the landing files' rows to staging; return (this load's staged rows, per-file report).
+
+    Headers and staged rows are written under ``work_dir``, an unused folder on
+    shared storage: the files are parsed once, and Spark knows how small the
+    headers are before it plans the join with the lines.
+    """
+    spark = lines.sparkSession
+    file_headers(landing_lines(lines, folder), folder).write.parquet(f"{work_dir}/headers")
+    headers = spark.read.parquet(f"{work_dir}/headers")
+    stage_landing_files(lines, folder, uf, headers).write.parquet(f"{work_dir}/staged")
+    staged = spark.read.parquet(f"{work_dir}/staged")
+    append_staging(staged, staging_table, FILE_STAGING_SCHEMA)
+    return staged, load_report(lines, staged, folder, headers)
+
+
 def load_folder(spark: SparkSession, folder: str, staging_table: str, work_dir: str,
                 uf: str = "BA") -> DataFrame:
     """Load a landing folder of CSV files into staging; return the per-file report.
 
     The folder's ``*.csv`` files are read into a lines table under
     ``work_dir``, cleaned into staging rows (each with its file name) and
-    appended to ``staging_table``.
+    appended to ``staging_table``.  The report counts this load's rows only.
+    """
+    lines = write_folder_lines(spark, folder, f"{work_dir}/lines")
+    return load_lines(lines, staging_table, work_dir, folder_label(folder), uf)[1]
+
+
+def load_warehouse(lines: DataFrame, staging_table: str, root: str, work_dir: str, folder: str = "dados") -> DataFrame:
+    """Take landing files into a lasting warehouse; return the per-file report.
+
+    All staged rows go to ``staging_table``.  Those that fit the star's length
+    limits are added to the star published under ``root``; the others are set
+    aside in ``work_dir``/set_aside.
     """
-    lines = write_folder_lines(spark, folder, work_dir)
-    label = folder_label(folder)
-    append_staging(stage_landing_files(lines, label, uf), staging_table, FILE_STAGING_SCHEMA)
-    loaded = spark.table(staging_table)
-    return load_report(lines, loaded, label)
+    staged, report = load_lines(lines, staging_table, work_dir, folder)
+    staged.where(~fits_schema()).write.parquet(f"{work_dir}/set_aside")
+    add_to_warehouse(staged.where(fits_schema()), root)
+    return report
 
 
 def committed_files(runs: DataFrame) -> DataFrame:
@@ -138,8 +165,8 @@ def resume_load(
     stopped = {r.file_path for r in last_status.where(F.col("status").isNull()).collect()}
     if not order:
         return []
-    pending_names = [name for _, name in order]
-    bound = bound_landing_lines(lines, folder).where(F.col("source_file").isin(pending_names))
+    names = pending.select(F.col("file_name").alias("source_file"))
+    bound = bound_landing_lines(lines, folder).join(names, "source_file", "left_semi")
     stage_bound_lines(bound, uf).write.partitionBy("source_file").parquet(work_path)
     prepared = spark.read.schema(FILE_STAGING_SCHEMA).parquet(work_path)
     last = runs.agg(F.max("run_id")).first()[0]

@@ -25,6 +25,7 @@ from roadstar.functions import (
     rounded_ratio,
     sum_or_zero,
 )
+from roadstar.operators.facts import partial_attributes, partial_members
 from roadstar.operators.star import Star
 from roadstar.schemas import STAR_KEYS
 
@@ -319,24 +320,21 @@ def holiday_daily_rates(star: Star, holiday_days: DataFrame) -> DataFrame:
     return out.withColumn("media_acidentes_por_dia", rounded_ratio("total_acidentes", "dias_analisados"))
 
 
-def yearly_totals(star: Star) -> DataFrame:
-    """Facts and deaths (0 if none) per year."""
-    t = member_totals(star, "dm_tempo", ["ano"])
-    return t.groupBy("ano").agg(
-        F.sum("_n").cast("long").alias("qtd"), sum_or_zero("_mortos").alias("mortos")
-    )
-
+def partial_key_inflation(staged: DataFrame, star: Star) -> DataFrame:
+    """Per year, facts and deaths under full keys against partial keys.
 
-def partial_key_inflation(full: Star, partial: Star) -> DataFrame:
-    """Per year, facts and deaths under full keys against partial keys."""
-    f = yearly_totals(full).select("ano", F.col("qtd").alias("qtd_full"), F.col("mortos").alias("mortos_full"))
-    p = yearly_totals(partial).select(
-        "ano", F.col("qtd").alias("qtd_partial"), F.col("mortos").alias("mortos_partial")
-    )
-    j = f.join(p, "ano", "left")
-    return j.select(
-        "ano", "qtd_full", F.coalesce("qtd_partial", F.lit(0)).cast("long").alias("qtd_partial"),
-        "mortos_full", F.coalesce("mortos_partial", F.lit(0)).cast("long").alias("mortos_partial"),
+    A staged row gives one fact under full keys.  Under partial keys it gives
+    as many as the product of the members it matches in each dimension, which
+    is counted without multiplying any row.
+    """
+    rows, facts = staged.select("ano", F.coalesce("mortos", F.lit(0)).alias("mortos"), *partial_attributes(staged)), F.lit(1)
+    for table, members in partial_members(star.dimensions).items():
+        names = [c for c in members.columns if c != f"_n_{table}"]
+        rows = rows.join(members, names, "left").drop(*names)
+        facts = facts * F.coalesce(f"_n_{table}", F.lit(0))
+    return rows.groupBy("ano").agg(
+        F.count(F.lit(1)).cast("long").alias("qtd_full"), F.sum(facts).cast("long").alias("qtd_partial"),
+        F.sum("mortos").cast("long").alias("mortos_full"), F.sum(facts * F.col("mortos")).cast("long").alias("mortos_partial"),
     ).orderBy("ano")
 
 

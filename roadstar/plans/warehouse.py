@@ -1,40 +1,45 @@
 """Loading, publishing and extending the accident star.
 
-A star is written as five Parquet tables under a new run folder.  It is
-checked against the schema's constraints and only then marked published by a
-small marker written last; readers take the newest marked run.  A failed or
-rejected load therefore never hides the previous star.  One writer at a time
-is assumed.
+A load writes five Parquet tables under a new run folder.  They are checked
+against the schema's constraints and only then published by a small marker,
+written last, that lists the run folders the star consists of; readers take
+the newest marker.  A later load adds a run with the members and facts that are
+new and leaves earlier files alone.  A failed or rejected load never hides the
+previous star.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.operators.constraints import check_constraints
-from roadstar.operators.dimensions import DIMENSIONS, conform, insert_missing_members
-from roadstar.operators.facts import lookup_fact
+from roadstar.operators.dimensions import DIMENSIONS, conform, null_safe_condition
+from roadstar.operators.facts import MEASURES
 from roadstar.operators.star import Star, build_star
-from roadstar.schemas import DIMENSION_TABLES, MAX_LENGTHS, STAR_SCHEMAS
+from roadstar.schemas import MAX_LENGTHS, STAR_SCHEMAS
 
 MARKER = "_published"
+log = logging.getLogger(__name__)
 
 
-# Measures default to 0 when an insert leaves them out, as the schema declares.
-_DEFAULT_ZERO = {"qtd_pessoas", "qtd_mortos", "qtd_feridos", "qtd_veiculos", "qtd_ilesos"}
+# What a column holds when an insert leaves it out, as the schema declares.
+_DEFAULTS = {"flag_carnaval": "FALSE", **dict.fromkeys(MEASURES, "0")}
 
 
 def star_ddl(database: str) -> list[str]:
     """CREATE TABLE statements of the five star tables in ``database``.
 
     Limited text columns are declared ``VARCHAR(n)`` as in the warehouse
-    schema, so a catalog write of a longer value fails; measures default to 0.
+    schema, so a catalog write of a longer value fails; measures default to 0 and the
+    Carnival flag to false.
     """
     statements = []
     for name, schema in STAR_SCHEMAS.items():
@@ -42,7 +47,7 @@ def star_ddl(database: str) -> list[str]:
         cols = []
         for f in schema.fields:
             t = f"VARCHAR({limits[f.name]})" if f.name in limits else f.dataType.simpleString().upper()
-            default = " DEFAULT 0" if f.name in _DEFAULT_ZERO else ""
+            default = f" DEFAULT {_DEFAULTS[f.name]}" if f.name in _DEFAULTS else ""
             cols.append(f"`{f.name}` {t}{default}")
         statements.append(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({', '.join(cols)}) USING parquet")
     return statements
@@ -72,19 +77,32 @@ def write_star(star: Star, folder: str) -> Star:
     return read_star(spark, folder)
 
 
-def read_star(spark: SparkSession, folder: str) -> Star:
-    """The five tables of one run folder, with their fixed schemas."""
+def read_star(spark: SparkSession, *folders: str) -> Star:
+    """The five tables of one or more run folders together, with their fixed schemas."""
     return Star(**{
-        name: spark.read.schema(schema).parquet(f"{folder}/{name}")
+        name: spark.read.schema(schema).parquet(*(f"{folder}/{name}" for folder in folders))
         for name, schema in STAR_SCHEMAS.items()
     })
 
 
+def new_rows(star: Star, existing: Star) -> Star:
+    """What ``star`` adds to ``existing``: members it lacks (NULL equal to NULL) and all facts, numbered above its own."""
+    added = {}
+    for table, members in star.dimensions.items():
+        names = DIMENSIONS[table].attribute_names
+        known = existing.dimensions[table].select(*(F.col(n).alias(f"_{n}") for n in names))
+        renamed = members.select("*", *(F.col(n).alias(f"_{n}") for n in names))
+        added[table] = renamed.join(known, null_safe_condition(renamed, known, [f"_{n}" for n in names]), "left_anti").select(*members.columns)
+    above = existing.ft_sinistros.agg(F.coalesce(F.max("sk_sinistro"), F.lit(0))).first()[0]
+    facts = star.ft_sinistros.withColumn("sk_sinistro", F.col("sk_sinistro") + F.lit(above))
+    return Star(**added, ft_sinistros=facts)
+
+
 @dataclass(frozen=True)
 class LoadResult:
-    """A star written under ``run``: its tables, rule violations, published flag."""
+    """A star made of ``runs``, the last one just written: its tables, rule violations, published flag."""
 
-    run: str
+    runs: list[str]
     star: Star
     violations: list[tuple[str, str, int]]
 
@@ -93,72 +111,69 @@ class LoadResult:
         return not self.violations
 
 
-def write_checked_star(star: Star, root: str) -> LoadResult:
+def write_checked_star(star: Star, root: str, onto: Sequence[str] = ()) -> LoadResult:
     """Write a star under a new run folder of ``root``, check it, publish if clean.
 
-    The marker that publishes the run is written last and only when no rule
-    has a violation; otherwise the run stays unmarked and readers keep the
-    previous star.
+    ``onto`` lists the run folders of an existing star to add to: only what it
+    lacks is written, and only that and the members are checked.  ``star`` must
+    use this library's surrogate keys.  The marker that publishes the runs is
+    written last and only when no rule has a violation; otherwise readers keep
+    the previous star, and the refusal is logged.
     """
     spark = star.ft_sinistros.sparkSession
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    run = f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
-    written = write_star(star, run)
-    bad = check_constraints(written).where(F.col("violations") > 0).collect()
+    root = root.rstrip("/")
+    run = f"{root}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    written = write_star(new_rows(star, read_star(spark, *onto)) if onto else star, run)
+    whole = read_star(spark, *onto, run)
+    checked = Star(**whole.dimensions, ft_sinistros=written.ft_sinistros)
+    bad = check_constraints(checked).where(F.col("violations") > 0).collect()
     violations = [(r.table_name, r.rule, int(r.violations)) for r in bad]
-    if not violations:
-        marker = spark.createDataFrame([(run, stamp)], "run string, published_at string")
+    if violations:
+        log.warning("star in %s not published; constraint violations: %s", run, violations)
+    else:
+        marker = spark.createDataFrame([([*onto, run], stamp)], "runs array<string>, published_at string")
         marker.coalesce(1).write.json(f"{run}/{MARKER}")
-    return LoadResult(run, written, violations)
-
-
-def publish_star(star: Star, root: str) -> str:
-    """Write, check and publish a star under ``root``; return its run folder.
-
-    Raises :class:`StarConstraintError`, leaving the run unmarked, when any
-    rule has a violation.
-    """
-    result = write_checked_star(star, root)
-    if not result.published:
-        raise StarConstraintError(result.violations)
-    return result.run
+    return LoadResult([*onto, run], whole, violations)
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """The newest published run folder under ``root``, or None."""
+def published_runs(spark: SparkSession, root: str) -> list[str]:
+    """The run folders of the newest published star under ``root``; none if there is none."""
     try:
-        markers = spark.read.schema("run string, published_at string").json(f"{root.rstrip('/')}/run-*/{MARKER}")
-        row = markers.agg(F.max_by("run", "published_at").alias("run")).first()
-    except AnalysisException:
-        return None
-    return row.run if row is not None else None
+        markers = spark.read.schema("runs array<string>, published_at string").json(f"{root.rstrip('/')}/run-*/{MARKER}")
+        return markers.agg(F.max_by("runs", "published_at")).first()[0] or []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
 def read_published_star(spark: SparkSession, root: str) -> Star:
     """The newest published star under ``root``."""
-    run = latest_run(spark, root)
-    if run is None:
+    runs = published_runs(spark, root)
+    if not runs:
         raise FileNotFoundError(f"no published star under {root}")
-    return read_star(spark, run)
-
+    return read_star(spark, *runs)
 
-def load_star(staged: DataFrame, root: str) -> Star:
-    """Build the star from staged rows, publish it and return it read back."""
-    run = publish_star(build_star(staged), root)
-    return read_star(staged.sparkSession, run)
 
+def add_to_warehouse(staged: DataFrame, root: str) -> Star:
+    """Add staged rows to the star published under ``root`` (or start it) and return the whole star.
 
-def append_batch(existing: Star, batch: DataFrame) -> Star:
-    """The star after appending a batch of staged rows.
-
-    Each dimension keeps its members and keys and gains only the batch's
-    members it lacks (NULL equal to NULL).  The batch's facts look their keys
-    up in the extended dimensions and are numbered above the existing facts.
+    Raises :class:`StarConstraintError`, leaving the previous star in place,
+    when any rule has a violation.
     """
-    dims = {
-        t: insert_missing_members(existing.dimensions[t], batch.select(*DIMENSIONS[t].attributes()), t)
-        for t in DIMENSION_TABLES
-    }
-    offset = existing.ft_sinistros.agg(F.coalesce(F.max("sk_sinistro"), F.lit(0))).first()[0]
-    facts = lookup_fact(batch, dims, key_offset=int(offset))
-    return Star(**dims, ft_sinistros=existing.ft_sinistros.unionByName(facts))
+    result = write_checked_star(build_star(staged), root, published_runs(staged.sparkSession, root))
+    if not result.published:
+        raise StarConstraintError(result.violations)
+    return result.star
+
+
+def fits_schema() -> Column:
+    """True for a staged row whose texts all fit the star's length limits."""
+    fits = F.lit(True)
+    for table, limits in MAX_LENGTHS.items():
+        spec = DIMENSIONS[table]
+        for name, attribute in zip(spec.attribute_names, spec.attributes()):
+            if name in limits:
+                fits = fits & F.coalesce(F.char_length(attribute) <= limits[name], F.lit(True))
+    return fits

@@ -17,7 +17,6 @@ directly inside the folder.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +27,6 @@ def folder_label(folder: str) -> str:
     return folder.rstrip("/").rsplit("/", 1)[-1]
 
 
-def landing_prefix_pattern(folder: str) -> str:
-    """Regular expression of the landing files' paths in the lines table."""
-    return "^" + re.escape(folder_label(folder)) + r"/[^/]+\.csv$"
-
-
 def write_folder_lines(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Read every landing file of ``folder`` into a lines table at ``target``.
 

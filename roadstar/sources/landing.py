@@ -127,18 +127,19 @@ def _positions(names: Column) -> list[Column]:
 _SEPARATOR_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
+# A quoted stretch, wherever it stands in a field; a doubled quote inside is text.
+_QUOTED = '"((?:[^"]++|"")*+)"'
+
+
 def split_fields(text: Column) -> Column:
     """CSV line to its fields: ``;`` outside double quotes, quotes removed.
 
-    Lines without a quote take a plain split.  A quoted field loses its outer
-    quotes and each doubled quote inside becomes one.
+    Lines without a quote take a plain split.  Quotes that enclose a stretch of
+    a field are removed and each doubled quote inside becomes one.
     """
     quoted = F.transform(
         F.split(text, _SEPARATOR_OUTSIDE_QUOTES, -1),
-        lambda f: F.when(
-            f.rlike('^".*"$'),
-            F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"'),
-        ).otherwise(f),
+        lambda f: F.regexp_replace(F.regexp_replace(f, _QUOTED, "$1"), '""', '"'),
     )
     return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ";", -1))
 
@@ -172,12 +173,13 @@ def bind_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_raw_lines(lines: DataFrame, folder: str = "dados") -> DataFrame:
+def parse_raw_lines(lines: DataFrame, folder: str = "dados", headers: DataFrame | None = None) -> DataFrame:
     """Every data line of every landing file as the 30 raw text columns.
 
     Rejected files are included; a column the file lacks, or an empty field,
     is NULL; other text, missing-value tokens included, is kept exactly.
+    ``headers`` is :func:`file_headers`' output, computed here when not given.
     """
     landing = landing_lines(lines, folder)
-    bound = bind_lines(landing, file_headers(landing, folder))
+    bound = bind_lines(landing, file_headers(landing, folder) if headers is None else headers)
     return bound.select("source_file", "line_no", *RAW_COLUMNS)

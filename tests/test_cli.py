@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
-from conftest import data_dir
+from comparing import data_dir
 from roadstar.__main__ import available_jobs, main
 
 

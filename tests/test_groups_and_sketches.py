@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from roadstar.functions import canonical_time, highway_number, km_text
 from roadstar.operators import approx
 from roadstar.operators.components import duplicate_accident_groups

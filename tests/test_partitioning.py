@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, normalized
+from comparing import data_dir, normalized
 from roadstar.plans import jobs
 
 JOBS = [jobs.top_causes, jobs.carnival_vs_rest, jobs.km_segment_hotspots, jobs.resent_accident_ids,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from comparing import data_dir
 from roadstar.plans import jobs
 
 

@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from comparing import data_dir
 from roadstar.plans import jobs
 from roadstar.schemas import RAW_COLUMNS
 

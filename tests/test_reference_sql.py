@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck_views, normalized
+from comparing import data_dir, duck_views, normalized
 from roadstar.plans import jobs
 from roadstar.plans.reference_sql import DIMENSION_ATTRIBUTES_SQL, ORACLE_SQL, PARTIAL_KEY_FACTS_SQL
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from roadstar.operators.constraints import check_constraints
 from roadstar.operators.dimensions import insert_missing_members, member_attributes
 from roadstar.operators.star import build_star
@@ -70,7 +70,7 @@ def test_publish_blocks_violations_and_keeps_previous(spark, folder):
     second = warehouse.write_checked_star(build_star(staged.withColumn("municipio", F.lit("M" * 101))), root)
     assert not second.published
     assert ("dm_local", "max_length:municipio") in {(t, r) for t, r, _ in second.violations}
-    assert warehouse.latest_run(spark, root) == first.run
+    assert warehouse.published_runs(spark, root) == first.runs
 
 
 def test_staged_plus_quarantined_equals_input(spark, folder):
