@@ -165,6 +165,7 @@ def judge(measured: DataFrame, work_dir: str) -> DataFrame:
     names = [f"x_{i}" for i in range(n)]
 
     def written(df: DataFrame, name: str) -> DataFrame:
+        """The table read back: tables of one row per group are then known to be small before a join is planned."""
         df.write.parquet(f"{work_dir}/{name}")
         return spark.read.parquet(f"{work_dir}/{name}")
 
@@ -186,7 +187,7 @@ def judge(measured: DataFrame, work_dir: str) -> DataFrame:
     correction = _spread_correction()
     for turn in range(1, REFINEMENTS + 1):
         far = rows.join(estimate, "pool").select("pool", *names, _distance([F.col(c) for c in names]).alias("far"))
-        limit = far.groupBy("pool").agg(F.percentile_approx("far", COVERAGE, 1000).alias("limit"))
+        limit = written(far.groupBy("pool").agg(F.percentile_approx("far", COVERAGE, 1000).alias("limit")), f"limit-{turn}")
         core = far.join(limit, "pool").where("far <= limit")
         moments = core.groupBy("pool").agg(
             *(F.avg(c).alias(f"mean_{i}") for i, c in enumerate(names)),
@@ -195,7 +196,7 @@ def judge(measured: DataFrame, work_dir: str) -> DataFrame:
         )
         estimate = written(_whitening(moments), f"estimate-{turn}")
 
-    known = pools.join(estimate, "pool").drop("pool")
+    known = written(pools.join(estimate, "pool").drop("pool"), "known")
     near = F.coalesce(_distance(statistics(F.col("measures"))) <= _chi2_4_quantile(OUTLIER_CHANCE), F.lit(True))
     failed = base_failed(F.col("measures"))
     return measured.join(known, same, "left").select(
