@@ -42,8 +42,16 @@ def bits_for(vocabulary: int) -> int:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive ``bits``-wide fields, lowest bit first."""
-    wide = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    return np.packbits(wide[:, :bits], bitorder="little").tobytes()
+    # Eight ids fill a whole number of bytes, so each of the eight always meets the same ones.
+    eights = np.zeros((-(-len(ids) // 8), 8), np.uint64)
+    eights.reshape(-1)[:len(ids)] = ids
+    packed = np.zeros((len(eights), bits), np.uint8)
+    for k in range(8):
+        for byte in range(k * bits // 8, (k * bits + bits + 7) // 8):
+            shift = 8 * byte - k * bits
+            moved = eights[:, k] >> np.uint64(shift) if shift >= 0 else eights[:, k] << np.uint64(-shift)
+            packed[:, byte] |= moved.astype(np.uint8)
+    return packed.tobytes()[:(len(ids) * bits + 7) // 8]
 
 
 def unpack(data: bytes | memoryview, bits: int, first: int, count: int) -> np.ndarray:
