@@ -16,7 +16,7 @@ from roadstar.functions import (
 )
 from roadstar.functions.text import INTEGER_TEXT
 from roadstar.operators.cleaning import with_all_raw_columns
-from roadstar.schemas import COUNT_COLUMNS, PROVENANCE_COLUMNS, RAW_COLUMNS
+from roadstar.schemas import COUNT_COLUMNS, RAW_COLUMNS
 
 
 def _fails_rule(name: str, v: Column) -> Column:
