@@ -38,13 +38,14 @@ from roadstar.operators.dimensions import (
 )
 from roadstar.operators.holidays import holiday_days, holidays_by_date
 from roadstar.operators.star import Star, build_partial_star, build_star
-from roadstar.operators.upserts import merge_latest
 from roadstar.plans import raw_loads, reports, warehouse
 from roadstar.schemas import DIMENSION_TABLES, FILE_STAGING_SCHEMA, STAR_KEYS
 from roadstar.sources.landing import file_encodings, file_headers, landing_files, parse_raw_lines
 from roadstar.sources.staging import (
+    VERSIONED_SCHEMA,
     append_staging,
     create_staging,
+    merge_into_staging,
     read_staging,
     truncate_staging,
     work_database,
@@ -209,11 +210,11 @@ def carnival_accidents_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_staging_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every staged row into a latest-version table keyed by id."""
-    path = f"{new_run_dir(spark, 'staging_latest')}/staging_latest"
-    merged = merge_latest(None, staged(spark, folder, keep=("source_file", "line_no", "ingested_at")))
-    merged.write.parquet(path)
-    return spark.read.parquet(path).drop("source_file", "line_no", "ingested_at")
+    """Merge every staged row into a staging table that keeps the latest version of each id."""
+    table = _staging_table(spark, "staging_latest", VERSIONED_SCHEMA)
+    rows = staged(spark, folder, keep=("source_file", "line_no", "ingested_at"))
+    merge_into_staging(rows, table, new_run_dir(spark, "staging-merge"))
+    return read_staging(spark, table)
 
 
 def reset_staging(spark: SparkSession, folder: str) -> DataFrame:

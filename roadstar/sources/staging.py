@@ -9,11 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
+from roadstar.operators.upserts import merge_latest
 from roadstar.schemas import STAGING_SCHEMA
 
+#: Staging that takes corrections also keeps where and when each row landed.
+VERSIONED_SCHEMA = T.StructType(STAGING_SCHEMA.fields + [
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
+])
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -41,8 +48,47 @@ def conform_staging(df: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> Dat
 
 
 def append_staging(df: DataFrame, table: str, schema: T.StructType = STAGING_SCHEMA) -> None:
-    """Append rows to staging without deduplication, binding columns by name."""
-    conform_staging(df, schema).write.mode("append").format("parquet").partitionBy("ano").saveAsTable(table)
+    """Append rows to staging without deduplication, binding columns by name.
+
+    Rows are gathered by year first, so a load adds few files a year; adaptive
+    execution splits the large years.
+    """
+    conform_staging(df, schema).hint("rebalance", "ano").write.mode("append").format("parquet").partitionBy("ano").saveAsTable(table)
+
+
+def merge_into_staging(incoming: DataFrame, table: str, work_dir: str) -> None:
+    """Update or insert ``incoming`` by id in a staging table of ``VERSIONED_SCHEMA``.
+
+    Each id keeps the row landed last.  Only the years that hold a row of these
+    ids, before or after, are rewritten; all others keep their files.  The new
+    years are complete in ``work_dir``, an unused folder on shared storage,
+    before the table changes, and merging the same rows again completes a merge
+    that broke off.
+    """
+    spark = incoming.sparkSession
+    merge_latest(None, conform_staging(incoming, VERSIONED_SCHEMA)).write.parquet(f"{work_dir}/batch")
+    batch = spark.read.parquet(f"{work_dir}/batch")
+    ids = batch.select(F.col("id").alias("_id"))
+    same = F.col("id").eqNullSafe(F.col("_id"))
+    current = spark.table(table)
+    held = current.join(ids, same, "left_semi").select("ano")
+    years = [r.ano for r in held.union(batch.select("ano")).distinct().collect()]
+    old = current.where(F.col("ano").isin(years))
+    merged = old.join(ids, same, "left_anti").unionByName(merge_latest(old.join(ids, same, "left_semi"), batch))
+    merged.hint("rebalance", "ano").write.partitionBy("ano").parquet(f"{work_dir}/years")
+    if not years:
+        return
+    rewritten = spark.read.schema(current.schema).parquet(f"{work_dir}/years")
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        rewritten.select(*current.columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+    # A year whose last accident moved away has no new rows that would replace the old ones.
+    for year in set(years) - {r.ano for r in rewritten.select("ano").distinct().collect()}:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (ano = {year})")
 
 
 def truncate_staging(spark: SparkSession, table: str) -> None:
