@@ -2,9 +2,10 @@
 
 A byte-level BPE tokenizer cuts a text into pieces before it merges bytes, and
 never merges across pieces.  Most pieces are words that come again and again,
-so each different word is encoded once by the ``tokenizers`` library and its
-ids are kept.  New words of letters alone are one piece each, so many of them
-go to the library in one call that skips the search for pieces.
+so Arrow cuts many texts into words and numbers the different ones, each of
+which is encoded once by the ``tokenizers`` library.  Words of letters, marks
+and digits are easily cut into pieces, so they all go to the library in one
+call that skips its search for pieces.
 """
 
 from __future__ import annotations
@@ -16,16 +17,19 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: A space before a visible character always starts a new piece.
-WORD_START = re.compile(r" (?=\S)")
-#: So does a mark after a letter.
-MARKS = ".,;:!?"
-LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
-#: Words that a worker keeps at least; it forgets those not seen of late from twice as many on.
-KEPT_WORDS = 400_000
-#: Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 64
+#: A space before a visible character always starts a new piece; HELD stands for the others while texts are cut.
+OTHER_SPACE, HELD = re.compile(r" (?!\S)"), "\0"
+#: Words that open with a letter and hold only letters, digits, marks and single line feeds, and what are pieces of their own in them.
+#: An apostrophe may belong to the letters after it, so words with one are left to the library.
+SIMPLE_WORD, TWO_LINES = r"^[A-Za-zÀ-ÖØ-öø-ÿ][A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:-@\[-`{-~\n]*\z", "\n\n"
+INNER_PIECE = re.compile(r"[!-&(-/:-@\[-`{-~]+|[0-9]+|\n")
+#: Characters from which on texts are encoded together.
+BLOCK_CHARACTERS = 1 << 24
+#: Words handed to the library in one call, whose result is far larger than the ids.
+CALL_WORDS = 1 << 14
 
 
 def _byte_letters() -> dict[int, str]:
@@ -52,56 +56,63 @@ class Encoder:
             raise ValueError("a byte-level tokenizer without normalizer and prefix space is needed")
         self._tokenizer = Tokenizer.from_str(definition)
         self._added = [t["content"] for t in parsed["added_tokens"]]
-        self._words: dict[str, bytes] = {}
-        self._earlier: dict[str, bytes] = {}
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._words_only = Tokenizer(self._tokenizer.model)
-        self._words_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._pieces_only = Tokenizer(self._tokenizer.model)
+        self._pieces_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self._letters = _byte_letters()
+        space = self._letters[32]
+        self._letters[ord(HELD)] = " "
         self._opens = np.zeros(self.vocabulary, bool)
-        self._opens[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == self._letters[32]]] = True
+        self._opens[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == space]] = True
 
     def _library(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        calls = (texts[at:at + CALL_WORDS] for at in range(0, len(texts), CALL_WORDS))
+        found = (e for call in calls for e in self._tokenizer.encode_batch_fast(call, add_special_tokens=False))
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _plain(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters, each with a space before it: a word starts where a token starts with a space."""
-        spelt = "\n ".join(["", *words]).encode().decode("latin-1").translate(self._letters).replace(self._letters[10], " ")
-        ids = np.array(self._words_only.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, "<u4")
-        data, starts = ids.tobytes(), (4 * np.flatnonzero(self._opens[ids])).tolist()
-        return [data[s:e] for s, e in zip(starts, [*starts[1:], len(data)])]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode words, each with a space before it."""
-        new = []
-        for w in words:
-            if w in self._earlier:
-                self._words[w] = self._earlier[w]
-            else:
-                new.append(w)
-        heads = [w.rstrip(MARKS) for w in new]
-        plain = list({h for h in heads if LETTERS(h)})
-        known = dict(zip(plain, self._plain(plain)))
-        tails = list({w[len(h):] for w, h in zip(new, heads) if h in known})
-        known_tails = dict(zip(tails, self._library(tails)))
-        self._words.update((w, known[h] + known_tails[w[len(h):]]) for w, h in zip(new, heads) if h in known)
-        others = [w for w, h in zip(new, heads) if h not in known]
-        self._words.update(zip(others, self._library([" " + w for w in others])))
+    def _simple(self, words: list[str]) -> pa.LargeBinaryArray:
+        """Ids of simple words, each with a space before it: a word starts where a token starts with a space."""
+        pieces = INNER_PIECE.sub(rf"{HELD}\g<0>{HELD}", f"{HELD} ".join(["", *words]))
+        spelt = pieces.encode().decode("latin-1").translate(self._letters)
+        ids = np.array(self._pieces_only.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, "<u4")
+        bounds = 4 * np.append(np.flatnonzero(self._opens[ids]), len(ids))
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+
+    def _block(self, texts: list[str]) -> Iterator[bytes]:
+        # Special tokens may stand inside words; the library finds them.
+        whole = [HELD in t or any(a in t for a in self._added) for t in texts]
+        held = ["" if w else OTHER_SPACE.sub(HELD, t) for t, w in zip(texts, whole)]
+        cut = pc.split_pattern(pa.array(held, pa.large_string()), " ")
+        words, bounds = cut.values.dictionary_encode(), cut.offsets.to_pylist()
+        different = words.dictionary
+        simple = pc.and_not(pc.match_substring_regex(different, SIMPLE_WORD), pc.match_substring(different, TWO_LINES))
+        others = [" " + w.replace(HELD, " ") for w in different.filter(pc.invert(simple)).to_pylist()]
+        plain = different.filter(simple)
+        known = pa.concat_arrays([
+            *(self._simple(plain[at:at + CALL_WORDS].to_pylist()) for at in range(0, len(plain), CALL_WORDS)),
+            pa.array(self._library(others), pa.large_binary()),
+        ])
+        # Simple words come first among the known ones.
+        place = np.empty(len(different), np.int64)
+        place[np.argsort(~simple.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(different))
+        _, places, data = known.take(pa.array(place[words.indices.to_numpy()])).buffers()
+        places, data = np.frombuffer(places, np.int64), memoryview(data or b"")
+        # No space stands before a text's first word.
+        firsts = self._library([t if w else h.partition(" ")[0].replace(HELD, " ") for t, h, w in zip(texts, held, whole)])
+        for first, start, end in zip(firsts, bounds, bounds[1:]):
+            yield first + data[places[start + 1]:places[end]]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts[at:at + TEXTS_AT_ONCE]
-            # Special tokens may stand inside words; the library finds them.
-            cut = [[t] if any(a in t for a in self._added) else WORD_START.split(t) for t in some]
-            seen = {w for words in cut for w in words[1:]}
-            if len(self._words) > KEPT_WORDS:
-                self._earlier, self._words = self._words, {}
-            self._learn(seen.difference(self._words))
-            find = self._words.__getitem__
-            for first, words in zip(self._library([words[0] for words in cut]), cut):
-                yield first + b"".join(map(find, words[1:]))
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size >= BLOCK_CHARACTERS:
+                yield from self._block(some)
+                some, size = [], 0
+        if some:
+            yield from self._block(some)
 
 
 @lru_cache(maxsize=2)
