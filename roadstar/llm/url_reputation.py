@@ -1,12 +1,12 @@
-"""URL filtering by rules, and by the reputation that labelled pages give to hosts.
+"""URL filtering by rules, and by the reputation that a host's pages give it.
 
 Rules decide the pages they cover.  Every other page is judged by its host:
-the share of bad pages among the host's labelled ones, shrunk towards that of
-its registered domain, which is shrunk towards its suffix, and that towards
-all pages.  How strongly each level shrinks is estimated from how much the
-level's members differ (a beta-binomial model).  A host is blocked only if its
-share of bad pages is above the limit beyond reasonable doubt, so hosts that
-little is known of pass.
+the share of bad pages among the host's, shrunk towards that of its registered
+domain, which is shrunk towards its suffix, and that towards all pages.  How
+strongly each level shrinks is estimated from how much the level's members
+differ (a beta-binomial model), and each level's doubt is handed down to the
+next.  A host is blocked only if its share of bad pages is above the limit
+beyond reasonable doubt, so hosts that little is known of pass.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SHARED_SECOND_LABELS = ("ac", "co", "com", "edu", "gov", "ne", "net", "or", "org")
 #: A host is blocked if its share of bad pages lies above LIMIT by DOUBT standard deviations.
 LIMIT, DOUBT = 0.5, 2.0
+#: A page that no rule decides counts as so much of a good one: nothing speaks against it, but nothing vouches for it.
+UNDECIDED = 0.5
 
 
 def host(url: Column) -> Column:
@@ -60,55 +62,63 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _shrunk(members: DataFrame) -> DataFrame:
-    """Replace the parent's expected share by each member's own: ``a`` bad and ``b`` good pages, prior included.
+    """Replace the parent's ``mean`` and ``variance`` by each member's own expected share of bad pages and its variance.
 
-    ``members`` holds n, bad and the parent's ``mean``.
+    ``members`` also holds n and bad, the member's pages and the bad ones among them.
     """
     expected = F.col("n") * F.col("mean")
     spread = F.col("mean") * (1 - F.col("mean"))
     sums = members.agg(
         F.sum(F.pow(F.col("bad") - expected, F.lit(2)) - F.col("n") * spread).alias("excess"),
-        F.sum(F.col("n") * (F.col("n") - 1) * spread).alias("pairs"),
+        F.sum(F.greatest(F.col("n") * (F.col("n") - 1), F.lit(0.0)) * spread).alias("pairs"),
+        F.count_if(F.col("n") > 1).alias("known"),
     ).first()
     # The correlation of two pages of one member; near 0 members are alike, near 1 each is of a kind.
-    alike = min(max((sums.excess or 0.0) / sums.pairs if sums.pairs else 0.0, 0.01), 0.99)
+    found = max(sums.excess / sums.pairs, 0.0) if sums.pairs else 0.0
+    # One more member counts as of a kind, since a few can't show that all are alike.
+    alike = min(max((found * sums.known + 1) / (sums.known + 1), 0.01), 0.99)
     weight = 1 / alike - 1
-    a = F.col("mean") * weight + F.col("bad")
     total = F.col("n") + weight
-    return members.withColumns({"deviation": F.sqrt(a * (total - a) / (F.pow(total, F.lit(2)) * (total + 1))), "mean": a / total})
+    mean = (F.col("mean") * weight + F.col("bad")) / total
+    return members.withColumns({
+        "mean": mean, "variance": mean * (1 - mean) / (total + 1) + F.pow(weight / total, F.lit(2)) * F.col("variance"),
+    })
 
 
-def host_reputation(labelled: DataFrame, work_dir: str) -> DataFrame:
-    """(host, mean, deviation): each host's expected share of bad pages and how sure that is.
+def host_reputation(outcomes: DataFrame, work_dir: str) -> DataFrame:
+    """(host, mean, deviation): each host's expected share of bad pages and how unsure that is.
 
-    ``labelled`` holds host and bad (1, 0, or NULL for pages without a label);
-    every host in it gets a row.  ``work_dir`` is an unused folder on shared
-    storage.
+    ``outcomes`` holds a page's host and how much it counts as ``bad`` and as
+    ``good``.  ``work_dir`` is an unused folder on shared storage.
     """
-    labelled.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).withColumns(
+    outcomes.groupBy("host").agg(F.sum(F.col("bad") + F.col("good")).alias("n"), F.sum("bad").alias("bad")).withColumns(
         {"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))}
     ).write.parquet(f"{work_dir}/hosts")
-    hosts = labelled.sparkSession.read.parquet(f"{work_dir}/hosts")
-    n, bad = hosts.agg(F.sum("n"), F.sum("bad")).first()
-    sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("mean", F.lit(((bad or 0) + 1) / ((n or 0) + 2))))
-    domains = _shrunk(hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes.select("suffix", "mean"), "suffix"))
-    return _shrunk(hosts.join(domains.select("domain", "mean"), "domain")).select("host", "mean", "deviation")
+    hosts = outcomes.sparkSession.read.parquet(f"{work_dir}/hosts")
+    n, bad = (x or 0.0 for x in hosts.agg(F.sum("n"), F.sum("bad")).first())
+    mean = (bad + 1) / (n + 2)
+    sums, found = (F.sum("n").alias("n"), F.sum("bad").alias("bad")), ("mean", "variance")
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums).withColumns({"mean": F.lit(mean), "variance": F.lit(mean * (1 - mean) / (n + 3))}))
+    domains = _shrunk(hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes.select("suffix", *found), "suffix"))
+    return _shrunk(hosts.join(domains.select("domain", *found), "domain")).select("host", "mean", F.sqrt("variance").alias("deviation"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], work_dir: str) -> DataFrame:
     """(page_id, host, path, rule, verdict) per row of ``pages`` (page_id, url).
 
     verdict is ``allow`` or ``block``: that of the longest fitting rule, else
-    that of the host's reputation, for which the pages that rules decide are
-    the labelled ones.  A URL without a host is allowed.  ``work_dir`` is an
-    unused folder on shared storage.
+    that of the host's reputation.  For that, pages that a rule blocks are bad
+    and all others good, so a rule for one path doesn't condemn a whole host.
+    A URL without a host is allowed.  ``work_dir`` is an unused folder on
+    shared storage.
     """
     found = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     ruled = found.withColumn("fits", longest_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputation(ruled.select("host", (F.col("fits.verdict") == "block").cast("int").alias("bad")), work_dir)
-    doubtful = (F.col("host") != "") & (F.col("mean") - DOUBT * F.col("deviation") > LIMIT)
-    return ruled.join(known, "host").select(
+    verdict = F.col("fits.verdict")
+    good = F.when(verdict == "block", 0.0).when(verdict == "allow", 1.0).otherwise(UNDECIDED)
+    outcomes = ruled.where("host != ''").select("host", F.when(verdict == "block", 1.0).otherwise(0.0).alias("bad"), good.alias("good"))
+    doubtful = F.col("mean") - DOUBT * F.col("deviation") > LIMIT
+    return ruled.join(host_reputation(outcomes, work_dir), "host", "left").select(
         "page_id", "host", "path", F.col("fits.rule").alias("rule"),
-        F.coalesce("fits.verdict", F.when(doubtful, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce(verdict, F.when(doubtful, "block").otherwise("allow")).alias("verdict"),
     )

@@ -35,6 +35,18 @@ def test_reputation_spreads_from_labelled_pages(spark):
     assert got["unknown.org", "/1"] == got["good1.com", ""] == "allow"
 
 
+def test_hosts_without_bad_pages_pass(spark):
+    pages = [(i, f"http://bad{i % 5}.farm{i % 3}.net/es/{i}") for i in range(300)] + [(300, "http://unknown.org/1")]
+    got = u.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), RULES, new_run_dir(spark, "urls-test"))
+    assert [r.page_id for r in got.where("verdict = 'allow'").collect()] == [300]
+
+
+def test_path_rule_does_not_condemn_the_host(spark):
+    pages = [(i, f"http://site{i % 10}.shop.net/{'es' if i % 40 < 10 else 'en'}/{i}") for i in range(800)]
+    got = u.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), RULES, new_run_dir(spark, "urls-test"))
+    assert {(r.path[:4], r.verdict) for r in got.collect()} == {("/es/", "block"), ("/en/", "allow")}
+
+
 @pytest.mark.parametrize(("name", "domain", "suffix"), [
     ("a.b.example.com", "example.com", "com"), ("a.example.co.uk", "example.co.uk", "co.uk"), ("com", "com", "com"), ("10.0.0.1", "10.0.0.1", "1"), ("", "", ""),
     ("telco.de", "telco.de", "de"),
