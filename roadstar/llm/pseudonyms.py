@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 HEX = digits + "abcdef"
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
 
 
 def permute(value: int, size: int, key: bytes) -> int:
@@ -125,11 +132,21 @@ def _date(m: re.Match, key: bytes) -> str | None:
     return None
 
 
+def _account_pattern() -> str:
+    """IBANs as long as their country's are, so a word or number after one isn't taken in; any group may follow a space."""
+    forms = []
+    for length, codes in IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        tail = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]{{4}}){{{groups}}}{tail}")
+    return rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{'|'.join(forms)})(?!\w)"
+
+
 def _account(m: re.Match, key: bytes) -> str | None:
     """An IBAN: its country stays, its check digits are worked out anew."""
     number = m[0].replace(" ", "")
     spelt = lambda s: int("".join(str(int(c, 36)) for c in s))
-    if not 15 <= len(number) <= 34 or spelt(number[4:] + number[:4]) % 97 != 1:
+    if spelt(number[4:] + number[:4]) % 97 != 1:
         return None
     inner = permute_characters(number[4:], key)
     new = iter(f"{number[:2]}{98 - spelt(inner + number[:2] + '00') % 97:02}{inner}")
@@ -154,7 +171,7 @@ def _secret(m: re.Match, key: bytes) -> str | None:
 KINDS: list[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]]] = [
     ("email", re.compile(r"(?<![\w.%+-])[\w.%+-]+(?<=[\w%+-])@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}"), _email),
     ("secret", re.compile(r"(?i:token|secret|passwo?r?d|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<value>[A-Za-z0-9_+/-]{16,})"), _secret),
-    ("account", re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"), _account),
+    ("account", re.compile(_account_pattern()), _account),
     ("card", re.compile(r"(?<![\d.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)"), _card),
     ("address", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"), _address),
     ("date", re.compile(r"(?<![\d./-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![-/.]?\d)"), _date),

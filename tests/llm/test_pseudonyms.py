@@ -54,6 +54,15 @@ def test_neighbours_are_told_apart():
     assert "7713" not in text and "5555555555554444" not in text
 
 
+@pytest.mark.parametrize("value", ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "BE68539007547034", "BE68 5390 0754 7034", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("after", [" BIC CAIXESBB", " 12", " IBAN", " AT61 1904 3002 3457 3201", ""])
+def test_account_ends_where_its_country_says(value, after):
+    # Published example numbers in sentences made up for the test; nobody's accounts.
+    text, n = p.pseudonymise(f"To {value}{after}", KEY)
+    assert n == 1 + after.startswith(" AT") and text[3:3 + len(value)] == p.pseudonymise(value, KEY)[0] != value
+    assert after.startswith(" AT") or text.endswith(after)
+
+
 def test_same_date_in_any_form():
     a, b = (p.pseudonymise(t, KEY)[0] for t in ("2001-05-17", "17.05.2001"))
     assert date.fromisoformat(a).strftime("%d.%m.%Y") == b
