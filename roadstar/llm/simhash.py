@@ -199,7 +199,10 @@ def drop_near_duplicates(docs: DataFrame, work_dir: str, shingle_words: int = 3,
     All columns are kept.  Rows equal in doc_id and text are one document.  A
     row without a doc_id can't be told from others and stays.
     """
-    found = near_duplicates(docs, work_dir, shingle_words, radius)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    left = docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    text_hash = F.xxhash64(docs["text"])
+    # Different texts may share a doc_id, so both tell a document; ids are compared first.
+    document = F.when(docs["doc_id"].isNotNull(), F.struct(docs["doc_id"].alias("_id"), text_hash.alias("_hash")))
+    found = near_duplicates(docs.select(document.alias("doc_id"), "text"), work_dir, shingle_words, radius)
+    dropped = found.where("doc_id != component_id").select("doc_id.*").distinct()
+    left = docs.join(dropped, (docs["doc_id"] == dropped["_id"]) & (text_hash == dropped["_hash"]), "left_anti")
     return left.dropDuplicates(["doc_id", "text"])

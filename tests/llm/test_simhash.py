@@ -95,6 +95,13 @@ def test_documents_end_to_end(spark):
     assert set(smallest.values()) <= set(ids) and len(ids) == len(set(ids)) + (ids.count(8) > 1)
 
 
+def test_other_text_with_a_dropped_id_stays(spark):
+    base = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, base), (2, base), (2, "other text altogether here"), (3, "other text altogether here")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "simhash-test"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs, new_run_dir(spark, "simhash-test")).count() == 0
