@@ -26,12 +26,16 @@ ASIDE = 5
 def indicators(text: bytes) -> np.ndarray:
     """Numbers of the features that a UTF-8 text has."""
     present = np.zeros((1 << BITS) + MARKS, bool)
-    repeated = count = 0
+    runs, count = np.empty(len(text), np.uint32), 0
     for part in parts(text):
         present[ngrams(part, SIZES, BITS, within_words=True)] = True
-        runs = np.sort(ngrams(part, range(REPEATED_BYTES, REPEATED_BYTES + 1), 32, within_words=False))
-        repeated += int((runs[1:] == runs[:-1]).sum())
-        count += len(runs)
+        found = ngrams(part, range(REPEATED_BYTES, REPEATED_BYTES + 1), 32, within_words=False)
+        runs[count:count + len(found)] = found
+        count += len(found)
+    # A passage may come again in another part.
+    runs = runs[:count]
+    runs.sort()
+    repeated = int((runs[1:] == runs[:-1]).sum())
     marks = (MARKS - 1) * repeated // max(count, 1) + 1
     present[1 << BITS:(1 << BITS) + marks] = True
     return np.flatnonzero(present)
