@@ -5,7 +5,8 @@ fails a fixed limit is rejected.  For the others four statistics are compared
 with those of the same language and source: the Mahalanobis distance from a
 minimum-covariance-determinant estimate, which follows the most compact three
 quarters of a group and so isn't drawn towards junk.  Groups too small for an
-estimate are judged together, by language and then all in one.
+estimate are judged together, by language and then all in one; if even those
+are too few, by an estimate over all documents.
 
 Everything is built-in column functions.  Texts are measured where they are
 read; only sums per group are shuffled, combined before they travel.
@@ -28,6 +29,8 @@ COVERAGE, REFINEMENTS = 0.75, 4
 OUTLIER_CHANCE = 1e-8
 #: Documents that a group needs for an estimate of its own.
 GROUP_ROWS = 100
+#: The pool that all documents take part in, besides their own.
+EVERYTHING = "everything"
 
 
 def _let(value: Column, body) -> Column:
@@ -138,7 +141,7 @@ def _distance(x: list[Column]) -> Column:
 
 
 def _pools(sizes: DataFrame) -> DataFrame:
-    """(lang, source, pool) of (lang, source, n): which documents share an estimate; NULL where too few are left."""
+    """(lang, source, pool) of (lang, source, n): which documents share an estimate; EVERYTHING where too few are left."""
     small = F.when(F.col("n") < GROUP_ROWS, F.col("n"))
     by_lang = sizes.groupBy("lang").agg(F.coalesce(F.sum(small), F.lit(0)).alias("n_lang"))
     both = sizes.join(by_lang.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
@@ -148,7 +151,7 @@ def _pools(sizes: DataFrame) -> DataFrame:
         "lang", "source",
         F.when(F.col("n") >= GROUP_ROWS, F.to_json(F.struct("lang", "source")))
         .when(F.col("n_lang") >= GROUP_ROWS, F.to_json(F.struct("lang")))
-        .when(F.col("n_rest") >= GROUP_ROWS, F.lit("rest")).alias("pool"),
+        .when(F.col("n_rest") >= GROUP_ROWS, F.lit("rest")).otherwise(EVERYTHING).alias("pool"),
     )
 
 
@@ -157,8 +160,8 @@ def judge(measured: DataFrame, work_dir: str) -> DataFrame:
 
     A document fails by a fixed limit, or by its distance from its pool's
     estimate.  Where fewer than GROUP_ROWS documents are left for an estimate,
-    the fixed limits decide alone.  NULL is a language or source like any
-    other.  ``measured`` is read several times, so pass a written table;
+    that over all documents judges them.  NULL is a language or source like
+    any other.  ``measured`` is read several times, so pass a written table;
     ``work_dir`` is an unused folder on shared storage.
     """
     spark, n = measured.sparkSession, len(STATISTICS)
@@ -173,8 +176,10 @@ def judge(measured: DataFrame, work_dir: str) -> DataFrame:
     pools = written(_pools(usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))), "pools")
     pools = pools.toDF("_lang", "_source", "pool")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    rows = written(usable.join(pools, same).where("pool IS NOT NULL").select(
-        "pool", *(x.alias(c) for x, c in zip(statistics(F.col("measures")), names))
+    left_over = pools.where(F.col("pool") == EVERYTHING).count() > 0
+    joined = F.explode(F.array_distinct(F.array("pool", F.lit(EVERYTHING)))) if left_over else F.col("pool")
+    rows = written(usable.join(pools, same).select(
+        joined.alias("pool"), *(x.alias(c) for x, c in zip(statistics(F.col("measures")), names))
     ), "statistics")
 
     quartiles = rows.groupBy("pool").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in names))

@@ -50,6 +50,18 @@ def test_junk_is_rejected_and_prose_is_kept(spark):
     assert ids == {*range(600), 3000, None}
 
 
+def test_few_documents_are_judged_by_all(spark):
+    rng = random.Random(4)
+    junk = lambda: " ".join(w + "###" for w in prose(rng).split())
+    rows = [(i, prose(rng, rng.randrange(60, 400)), "en") for i in range(60)] + [(100 + i, junk(), "en") for i in range(5)]
+    rare = [(200, prose(rng), "fr"), (201, junk(), "fr")]
+    more = [(300 + i, prose(rng, rng.randrange(60, 400)), "en") for i in range(60)]
+    for docs in (rows + rare, rows + more + rare):
+        frame = spark.createDataFrame([(*r, "s") for r in docs], "doc_id long, text string, lang string, source string")
+        kept = {r.doc_id for r in quality_rules.keep_good_documents(frame, new_run_dir(spark, "quality-test")).collect()}
+        assert kept == {r[0] for r in docs if "#" not in r[1]}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_rules.keep_good_documents(docs, new_run_dir(spark, "quality-test")).count() == 0
