@@ -23,6 +23,7 @@ from roadstar.llm.tokens import read_definition
 from roadstar.llm.toxicity import train_toxicity
 from roadstar.llm.url_reputation import judge_urls
 from roadstar.llm.vector_links import vector_links
+from roadstar.llm.word_tokens import decode_documents, encode_documents
 from roadstar.sources.tables import new_run_dir, read_table
 
 #: Labelled documents that a classifier learns from at most, and their largest size in bytes.
@@ -39,9 +40,9 @@ URL_RULES = (
 KEY_SETTING, TRIAL_KEY = "spark.roadstar.pseudonymKey", "trial"
 
 
-def tokenizer_definition() -> str:
-    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
-    return read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def tokenizer_definition(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, byte-level BPE by default, in the folder that TOKENIZER_DIR names."""
+    return read_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
@@ -130,3 +131,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in training sequences, each with the CRC-32 of its ids."""
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_definition(), SEQUENCE_END, SEQUENCE_TOKENS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by its words and decode it again; return digests of the ids and of the decoded text."""
+    definition = tokenizer_definition("word_bpe_49k.json")
+    encoded = encode_documents(read_table(spark, folder, "documents"), definition, new_run_dir(spark, "word-tokens"))
+    decoded = decode_documents(encoded, definition)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
