@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadstar.llm.labelled import sample_texts, score_documents
 from roadstar.llm.mixing import mix_words
 from roadstar.llm.packing import pack_documents
+from roadstar.llm.phrases import mine_phrases
 from roadstar.llm.pseudonyms import pseudonyms
 from roadstar.llm.quality_rules import judge, measures
 from roadstar.llm.simhash import near_duplicates
@@ -143,3 +144,8 @@ def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words stand together most."""
+    return mine_phrases(read_table(spark, folder, "documents"), new_run_dir(spark, "phrases"))

@@ -15,7 +15,7 @@ from decimal import Decimal, getcontext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstar.operators.running import running_start
+from roadstar.llm.running import running_start
 
 WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 #: Words of a block.
