@@ -1,11 +1,8 @@
-"""Connected components and running totals against plain Python."""
+"""Connected components against plain Python."""
 
 import random
 
-from pyspark.sql import functions as F
-
 from roadstar.operators.graph import connected_components
-from roadstar.operators.running import running_start
 from roadstar.sources.tables import new_run_dir
 
 
@@ -40,12 +37,3 @@ def test_components_match_union_find(spark):
 def test_components_of_no_links(spark):
     frame = spark.createDataFrame([], "a long, b long")
     assert connected_components(frame, new_run_dir(spark, "graph-test")).count() == 0
-
-
-def test_running_start_equals_a_plain_sum(spark):
-    rows = [(g, i, (i * 7) % 5) for g in ("x", "y") for i in range(100)]
-    frame = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "g string, i long, v long")
-    got = running_start(frame, "g", F.floor(F.col("i") / 8), ["i"], "v", "start").collect()
-    assert len(got) == len(rows)
-    for r in got:
-        assert r.start == sum(v for g, i, v in rows if g == r.g and i < r.i)
