@@ -137,7 +137,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document by its words and decode it again; return digests of the ids and of the decoded text."""
     definition = tokenizer_definition("word_bpe_49k.json")
-    encoded = encode_documents(read_table(spark, folder, "documents"), definition, new_run_dir(spark, "word-tokens"))
+    encoded = encode_documents(read_table(spark, folder, "documents"), definition)
     decoded = decode_documents(encoded, definition)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),

@@ -1,10 +1,14 @@
 """Token ids by way of a table of distinct words, and back to text.
 
 A word-level BPE tokenizer never merges across white space, so what stands
-between white space can be encoded on its own.  The corpus is cut into words,
-each different word is encoded once by the ``tokenizers`` library, and the ids
-are joined back to the places where the word stands.  Decoding looks each id
-up in the table of pieces, which is as small as the vocabulary.
+between white space can be encoded on its own.  Texts are cut into words, each
+different word of a block of texts is encoded once by the ``tokenizers``
+library, and its ids are joined back to all places where the word stands.
+Decoding joins each id with its piece, by position in the vocabulary.
+
+A table of distinct words for the whole corpus would save little: most words
+that differ between blocks are rare ones, and joining them back through a
+shuffle takes twice the room of the texts.
 """
 
 from __future__ import annotations
@@ -18,14 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadstar.llm.word_blocks import BLOCK_BYTES, block_numbers, looked_up, numbered
 from roadstar.llm.words import parts, split_words
 
-#: Words handed to the library in one call.
-CALL_WORDS = 1 << 14
+#: Bytes of texts that share a table of words; a longer text has its own.
+BLOCK_BYTES = 1 << 22
+#: Words handed to the library in one call, whose result is far larger than the ids.
+CALL_WORDS = 1 << 12
 
 
 @lru_cache(maxsize=2)
@@ -47,72 +51,31 @@ def _check(definition: str) -> None:
         raise ValueError("a tokenizer is needed that drops white space between words and has no decoder")
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """One row per block: doc_ids, how many words each has, the words' numbers, and the different words."""
-    found = docs.select("doc_id", "text")
-    schema = T.StructType([
-        T.StructField("block", T.LongType()), T.StructField("doc_ids", T.ArrayType(found.schema["doc_id"].dataType)),
-        T.StructField("bounds", T.BinaryType()), T.StructField("numbers", T.BinaryType()),
-        T.StructField("words", T.ArrayType(T.StringType())),
-    ])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = block_numbers()
-        for batch in batches:
-            for at, texts in parts(batch["text"], BLOCK_BYTES):
-                words, bounds, _ = split_words(texts)
-                numbers, different = numbered(words)
-                ids = batch["doc_id"][at:at + len(texts)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([next(blocks)]), pa.ListArray.from_arrays([0, len(ids)], ids),
-                    pa.array([bounds.astype("<i8").tobytes()]), pa.array([numbers.tobytes()]),
-                    pa.ListArray.from_arrays([0, len(different)], different.cast(pa.string())),
-                ], names=schema.names)
-
-    return found.mapInArrow(cut, schema)
-
-
-def encode_words(words: DataFrame, definition: str) -> DataFrame:
-    """Add ``ids`` to a table of words, each encoded on its own."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), CALL_WORDS):
-                some = batch["word"][at:at + CALL_WORDS]
-                ids = [e.ids for e in _tokenizer(definition).encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
-                yield pa.RecordBatch.from_arrays([some, pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
-
-    return words.select("word").mapInArrow(encode, "word string, ids array<int>")
-
-
-def encode_documents(docs: DataFrame, definition: str, work_dir: str) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs``, as the tokenizer encodes the whole text without adding special tokens.
 
     ``definition`` is the content of a ``tokenizers`` JSON file.  A NULL text
     has no ids.  Repeated and NULL doc_ids keep a row each; other columns are
-    not returned.  ``work_dir`` is an unused folder on shared storage.
+    not returned.
     """
     _check(definition)
-    _blocks(docs).write.parquet(f"{work_dir}/blocks")
-    blocks = docs.sparkSession.read.parquet(f"{work_dir}/blocks")
-    table = encode_words(blocks.select(F.explode("words").alias("word")).distinct(), definition)
-    id_type = docs.schema["doc_id"]
-    schema = T.StructType([id_type, T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
+    found = docs.select("doc_id", "text")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(definition)
         for batch in batches:
-            for row in range(len(batch)):
-                ids, known = batch["doc_ids"][row].values, batch["known"][row].values
-                bounds, numbers = (np.frombuffer(batch[c][row].as_py(), t) for c, t in (("bounds", "<i8"), ("numbers", "<u4")))
-                places, values = np.zeros(1, np.int32), pa.array([], pa.int32())
-                if known is not None:
-                    by_number = np.argsort(known.field("number").to_numpy())
-                    found = known.field("value").take(pa.array(by_number[numbers]))
-                    places, values = found.offsets.to_numpy(), found.values
-                yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(places[bounds]), values)], names=schema.names)
-
-    known = looked_up(blocks, table, F.col("ids"))
-    return blocks.drop("words").join(known, "block", "left").drop("block").mapInArrow(place, schema)
+            for at, texts in parts(batch["text"], BLOCK_BYTES):
+                cut = split_words(texts)
+                words = cut.words.dictionary_encode()
+                calls = (words.dictionary[i:i + CALL_WORDS].to_pylist() for i in range(0, len(words.dictionary), CALL_WORDS))
+                table = pa.chunked_array([
+                    pa.array([e.ids for e in tokenizer.encode_batch_fast(call, add_special_tokens=False)], pa.list_(pa.int32())) for call in calls
+                ], pa.list_(pa.int32())).combine_chunks()
+                placed = table.take(words.indices)
+                ids = pa.ListArray.from_arrays(placed.offsets.take(pa.array(cut.bounds)), placed.values)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][at:at + len(texts)], ids], names=["doc_id", "ids"])
+
+    return found.mapInArrow(encode, T.StructType([found.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:

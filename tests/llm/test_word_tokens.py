@@ -10,7 +10,6 @@ from tokenizers import Tokenizer
 from comparing import data_dir
 from roadstar.llm import jobs, word_tokens
 from roadstar.llm.tokens import read_definition
-from roadstar.sources.tables import new_run_dir
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(PATH)
@@ -29,7 +28,7 @@ def test_documents_equal_the_library(spark):
     texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(400)]
     rows = [(i or None, t, "x") for i, t in enumerate(texts)] + [(3, "again", "y"), (3, "again", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
-    encoded = word_tokens.encode_documents(docs, DEFINITION, new_run_dir(spark, "word-tokens-test"))
+    encoded = word_tokens.encode_documents(docs, DEFINITION)
     got = [(r.doc_id, r.ids, r.text) for r in word_tokens.decode_documents(encoded, DEFINITION).collect()]
     assert sorted(got, key=repr) == sorted(((i, *expected(t)) for i, t, _ in rows), key=repr)
 
@@ -37,7 +36,7 @@ def test_documents_equal_the_library(spark):
 def test_tables_without_words(spark):
     for rows in ([], [(1, None), (2, " ")]):
         docs = spark.createDataFrame(rows, "doc_id long, text string")
-        encoded = word_tokens.encode_documents(docs, DEFINITION, new_run_dir(spark, "word-tokens-test"))
+        encoded = word_tokens.encode_documents(docs, DEFINITION)
         assert sorted(tuple(r) for r in word_tokens.decode_documents(encoded, DEFINITION).collect()) == [(i, [], "") for i, _ in rows]
 
 
