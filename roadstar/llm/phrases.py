@@ -12,14 +12,16 @@ or a frequent phrase, is spread over as many tasks as it needs, and each range
 is merged in order.
 
 Only words that are frequent enough to be in a reported phrase take part.
-They have numeric ids, 0 stands for the end of a phrase, and a phrase is held in
-three columns of one or two ids each.
+They have numeric ids, small ones for the most frequent, which take less room;
+0 stands for the end of a phrase, and a phrase is held in three columns of one
+or two ids each.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,9 @@ GAPS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Windows in a hash table before it bursts, and in all tables of a task before subtrees leave it.
 TABLE_WINDOWS, TASK_WINDOWS = 1 << 15, 1 << 20
 KEY = ["k1", "k2", "k3"]
-_RUN = pa.schema([("k1", pa.int64()), ("k2", pa.int64()), ("k3", pa.int64()), ("n", pa.int64())])
-_RUN_SQL = "k1 long, k2 long, k3 long, n long"
+#: Runs keep the count in the half of the third column that holds no id, which spares a column on disk.
+_RUN = pa.schema([(k, pa.int64()) for k in KEY])
+_COUNTED = pa.schema([*_RUN, ("n", pa.int64())])
 
 
 class HatTrie:
@@ -90,7 +93,7 @@ class HatTrie:
             yield node
 
     def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
-        """Take out whole subtrees, the largest first, until at most ``keep`` windows are left; each is a sorted run."""
+        """Take out whole subtrees, the largest first, until at most ``keep`` windows are left; together they are a sorted run."""
         sizes = {word: sum(map(len, self._tables(node))) for word, node in self._root.items()}
         leaving = []
         for word in sorted(sizes, key=sizes.get, reverse=True):
@@ -98,16 +101,17 @@ class HatTrie:
                 break
             self.windows -= sizes[word]
             leaving.append(word)
-        for word in sorted(leaving):
-            leaves = list(self._tables(self._root.pop(word)))
-            yield _run(b"".join(k for t in leaves for k in t), np.array([n for t in leaves for n in t.values()], np.int64))
+        tables = [table for word in leaving for table in self._tables(self._root.pop(word))]
+        if tables:
+            counts = np.fromiter(chain.from_iterable(t.values() for t in tables), np.int64)
+            yield _run(b"".join(chain.from_iterable(tables)), counts)
 
 
 def _run(windows: bytes, counts: np.ndarray) -> pa.RecordBatch:
     ids = np.frombuffer(windows, ">u4").reshape(-1, LONGEST).astype(np.int64)
-    keys = [ids[:, 0] << 32 | ids[:, 1], ids[:, 2] << 32 | ids[:, 3], ids[:, 4] << 32]
+    keys = [ids[:, 0] << 32 | ids[:, 1], ids[:, 2] << 32 | ids[:, 3], ids[:, 4] << 32 | counts]
     order = np.lexsort(keys[::-1])
-    return pa.RecordBatch.from_arrays([pa.array(c[order]) for c in (*keys, counts)], schema=_RUN)
+    return pa.RecordBatch.from_arrays([pa.array(k[order]) for k in keys], schema=_RUN)
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def _counted_runs(blocks: DataFrame) -> DataFrame:
                         yield from trie.spill(TASK_WINDOWS // 2)
         yield from trie.spill(0)
 
-    return blocks.select("numbers", "known").mapInArrow(count, _RUN_SQL)
+    return blocks.select("numbers", "known").mapInArrow(count, "k1 long, k2 long, k3 long")
 
 
 def _merged(runs: DataFrame, least: int) -> DataFrame:
@@ -172,8 +176,9 @@ def _merged(runs: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            k1, k2, k3, n = (c.to_numpy() for c in batch.columns)
-            fresh = np.zeros(len(batch), bool)
+            k1, k2, k3 = (c.to_numpy() for c in batch.columns)
+            k3, n = k3 >> 32 << 32, k3 & 0xFFFFFFFF
+            fresh, found = np.zeros(len(batch), bool), []
             fresh[0] = True
             for length in range(2, LONGEST + 1):
                 # The columns hold two ids each; an odd length leaves the second one out.
@@ -192,12 +197,11 @@ def _merged(runs: DataFrame, least: int) -> DataFrame:
                 chosen = starts[enough & (last[starts] > 0)]
                 zero = np.zeros(len(chosen), np.int64)
                 second = zero if length == 2 else k2[chosen] >> 32 << 32 if length == 3 else k2[chosen]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(c) for c in (k1[chosen], second, k3[chosen] if length == 5 else zero, sums[enough & (last[starts] > 0)])
-                ], schema=_RUN)
+                found.append((k1[chosen], second, k3[chosen] if length == 5 else zero, sums[enough & (last[starts] > 0)]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=_COUNTED)
 
     ordered = runs.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    return ordered.mapInArrow(merge, _RUN_SQL).groupBy(*KEY).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return ordered.mapInArrow(merge, "k1 long, k2 long, k3 long, n long").groupBy(*KEY).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _ids() -> F.Column:
@@ -228,7 +232,7 @@ def mine_phrases(docs: DataFrame, work_dir: str, least: int = 100, absorbed_perc
     spark = docs.sparkSession
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work_dir}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{work_dir}/{name}")
         return spark.read.parquet(f"{work_dir}/{name}")
 
     blocks = written(_word_blocks(docs), "blocks")
@@ -237,9 +241,9 @@ def mine_phrases(docs: DataFrame, work_dir: str, least: int = 100, absorbed_perc
     ).agg(F.sum("w.counts").alias("n"))
     totals = written(blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c)).alias("total")), "totals")
     frequent = written(counted.where(F.col("n") >= least), "frequent")
-    bin_ = F.pmod(F.xxhash64("lang", "word"), F.lit(4096))
+    rarity = F.struct(-F.floor(F.log2("n")), F.pmod(F.xxhash64("lang", "word"), F.lit(4096)))
     words = written(running_start(
-        frequent.withColumns({"all": F.lit(0), "one": F.lit(1)}), "all", bin_, ["lang", "word"], "one", "before"
+        frequent.withColumns({"all": F.lit(0), "one": F.lit(1)}), "all", rarity, ["lang", "word"], "one", "before"
     ).select("lang", "word", "n", (F.col("before") + 1).cast("long").alias("id")), "words")
 
     known = looked_up(blocks, words, F.col("id"), ("lang", "word"))
