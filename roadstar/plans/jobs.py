@@ -36,8 +36,14 @@ from roadstar.operators.dimensions import (
     insert_missing_members,
     member_attributes,
 )
+from roadstar.operators.followers import secondary_accidents as followers
+from roadstar.operators.history import accident_versions
 from roadstar.operators.holidays import holiday_days, holidays_by_date
+from roadstar.operators.locations import DETAILS, detailed_locations
+from roadstar.operators.placebo import placebo_test
+from roadstar.operators.spellings import chosen_spellings, unify_spellings as unified
 from roadstar.operators.star import Star, build_partial_star, build_star
+from roadstar.operators.upserts import LANDING_ORDER, merge_latest
 from roadstar.plans import raw_loads, reports, warehouse
 from roadstar.schemas import DIMENSION_TABLES, FILE_STAGING_SCHEMA, STAR_KEYS
 from roadstar.sources.landing import file_encodings, file_headers, landing_files, parse_raw_lines
@@ -54,6 +60,8 @@ from roadstar.sources.tables import new_run_dir, read_table, shared_root, unique
 
 # The cut between the existing star and a newly landed batch.
 BATCH_CUT = "2025-01-01 00:00:00"
+# The cut between a star and the corrections that are brought into it.
+CORRECTIONS_CUT = "2024-02-01 00:00:00"
 # The first landing file, by name, that the second run of a load takes.
 SECOND_RUN_FROM = "acidentes2025"
 
@@ -217,6 +225,23 @@ def upsert_staging_latest(spark: SparkSession, folder: str) -> DataFrame:
     return read_staging(spark, table)
 
 
+def accident_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each accident with the time it was valid."""
+    return accident_versions(staged(spark, folder, keep=LANDING_ORDER))
+
+
+def secondary_accidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents that soon followed another one close by, from each accident's latest version."""
+    path = f"{new_run_dir(spark, 'latest')}/accidents"
+    merge_latest(None, staged(spark, folder, keep=LANDING_ORDER).select("id", "data_completa", "horario", "br", "km", *LANDING_ORDER)).write.parquet(path)
+    return followers(spark.read.parquet(path))
+
+
+def carnival_placebo_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's Carnival against equally long stretches of the same weekdays."""
+    return placebo_test(staged(spark, folder))
+
+
 def reset_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging, empty it and return it: no rows, same schema."""
     table = _staging_table(spark)
@@ -270,12 +295,12 @@ def dim_cause_job(spark: SparkSession, folder: str) -> DataFrame:
     return dim_cause(staged(spark, folder))
 
 
-def _early(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("ingested_at") < F.lit(BATCH_CUT).cast("timestamp_ntz"))
+def _early(rows: DataFrame, cut: str = BATCH_CUT) -> DataFrame:
+    return rows.where(F.col("ingested_at") < F.lit(cut).cast("timestamp_ntz"))
 
 
-def _late(rows: DataFrame) -> DataFrame:
-    return rows.where(~(F.col("ingested_at") < F.lit(BATCH_CUT).cast("timestamp_ntz")))
+def _late(rows: DataFrame, cut: str = BATCH_CUT) -> DataFrame:
+    return rows.where(~(F.col("ingested_at") < F.lit(cut).cast("timestamp_ntz")))
 
 
 def dimension_key_stability(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,6 +338,11 @@ def merge_location_members(spark: SparkSession, folder: str) -> DataFrame:
     return insert_missing_members(existing, incoming, "dm_local")
 
 
+def fill_location_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The location dimension with police units and coordinates from the latest lines that have them."""
+    return detailed_locations(staged(spark, folder, keep=(*LANDING_ORDER, *DETAILS)))
+
+
 def written_star(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> Star:
     """The star of the staged records written to a new run folder and read back.
 
@@ -359,6 +389,25 @@ def append_batch_to_star(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def apply_corrections_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star of early lines, correct it by the later ones, and return its facts with what became of each."""
+    rows, root = written_staging(spark, folder, keep=LANDING_ORDER), new_run_dir(spark, "star")
+    first = warehouse.write_checked_star(build_star(merge_latest(None, _early(rows, CORRECTIONS_CUT))), root)
+    result, changes = warehouse.correct_star(_late(rows, CORRECTIONS_CUT), root, first.runs, f"{root}/corrections")
+    ids = changes.select(F.col("id_original").alias("_id"), F.col("change").alias("_change"))
+    found = reports.facts_with_members(result.star).join(ids, F.col("id_original").eqNullSafe(F.col("_id")), "left")
+    return found.select("id_original", F.coalesce("_change", F.lit("unchanged")).alias("change"), *found.columns[1:-2])
+
+
+def unify_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star again with one spelling per value; return every spelling with the one it took."""
+    root, before = new_run_dir(spark, "spellings"), written_star(spark, folder)
+    chosen_spellings(before).write.parquet(f"{root}/spellings")
+    spellings = spark.read.parquet(f"{root}/spellings")
+    warehouse.write_checked_star(unified(before, spellings), f"{root}/star")
+    return spellings
+
+
 def star_denormalized(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact with its time, location and cause attributes."""
     return reports.star_denormalized(written_star(spark, folder))

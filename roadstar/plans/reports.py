@@ -25,7 +25,8 @@ from roadstar.functions import (
     rounded_ratio,
     sum_or_zero,
 )
-from roadstar.operators.facts import partial_attributes, partial_members
+from roadstar.operators.dimensions import DIMENSIONS
+from roadstar.operators.facts import MEASURES, partial_attributes, partial_members
 from roadstar.operators.star import Star
 from roadstar.schemas import STAR_KEYS
 
@@ -353,6 +354,15 @@ def star_denormalized(star: Star) -> DataFrame:
     )
 
 
+def facts_with_members(star: Star) -> DataFrame:
+    """Each fact's id and measures with the attributes of all four members."""
+    facts, names = star.ft_sinistros, ["id_original", *MEASURES]
+    for table, spec in DIMENSIONS.items():
+        facts = facts.join(star.dimensions[table].select(spec.key, *spec.attribute_names), spec.key)
+        names += spec.attribute_names
+    return facts.select(*names)
+
+
 def dashboard_results(star: Star) -> dict[str, DataFrame]:
     """The dashboard's four results."""
     return {

@@ -4,7 +4,8 @@ A load writes five Parquet tables under a new run folder.  They are checked
 against the schema's constraints and only then published by a small marker,
 written last, that lists the run folders the star consists of; readers take
 the newest marker.  A later load adds a run with the members and facts that are
-new and leaves earlier files alone.  A failed or rejected load never hides the
+new and leaves earlier files alone.  A run that corrects accidents also lists
+the facts it replaces, which readers then leave out.  A failed or rejected load never hides the
 previous star.  One writer at a time is assumed.
 """
 
@@ -22,11 +23,14 @@ from pyspark.sql import functions as F
 
 from roadstar.operators.constraints import check_constraints
 from roadstar.operators.dimensions import DIMENSIONS, conform, null_safe_condition
-from roadstar.operators.facts import MEASURES
+from roadstar.operators.facts import FACT_COLUMNS, MEASURES
 from roadstar.operators.star import Star, build_star
+from roadstar.operators.upserts import merge_latest
 from roadstar.schemas import MAX_LENGTHS, STAR_SCHEMAS
 
 MARKER = "_published"
+#: End of a run folder's name if the run replaces facts, and the table of their keys in it.
+REPLACING, REPLACED = "-replacing", "replaced_facts"
 log = logging.getLogger(__name__)
 
 
@@ -77,23 +81,32 @@ def write_star(star: Star, folder: str) -> Star:
     return read_star(spark, folder)
 
 
+def _read(spark: SparkSession, name: str, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(STAR_SCHEMAS[name]).parquet(*(f"{folder}/{name}" for folder in folders))
+
+
 def read_star(spark: SparkSession, *folders: str) -> Star:
-    """The five tables of one or more run folders together, with their fixed schemas."""
-    return Star(**{
-        name: spark.read.schema(schema).parquet(*(f"{folder}/{name}" for folder in folders))
-        for name, schema in STAR_SCHEMAS.items()
-    })
+    """The five tables of one or more run folders together, with their fixed schemas, without replaced facts."""
+    tables = {name: _read(spark, name, folders) for name in STAR_SCHEMAS}
+    replacing = [f"{folder}/{REPLACED}" for folder in folders if folder.endswith(REPLACING)]
+    if replacing:
+        keys = spark.read.schema("sk_sinistro long").parquet(*replacing)
+        tables["ft_sinistros"] = tables["ft_sinistros"].join(keys, "sk_sinistro", "left_anti")
+    return Star(**tables)
 
 
-def new_rows(star: Star, existing: Star) -> Star:
-    """What ``star`` adds to ``existing``: members it lacks (NULL equal to NULL) and all facts, numbered above its own."""
+def new_rows(star: Star, folders: Sequence[str]) -> Star:
+    """What ``star`` adds to that of ``folders``: members it lacks (NULL equal to NULL) and all facts, numbered above all there."""
+    spark = star.ft_sinistros.sparkSession
+    existing = read_star(spark, *folders)
     added = {}
     for table, members in star.dimensions.items():
         names = DIMENSIONS[table].attribute_names
         known = existing.dimensions[table].select(*(F.col(n).alias(f"_{n}") for n in names))
         renamed = members.select("*", *(F.col(n).alias(f"_{n}") for n in names))
         added[table] = renamed.join(known, null_safe_condition(renamed, known, [f"_{n}" for n in names]), "left_anti").select(*members.columns)
-    above = existing.ft_sinistros.agg(F.coalesce(F.max("sk_sinistro"), F.lit(0))).first()[0]
+    # The keys of replaced facts are not given out again.
+    above = _read(spark, "ft_sinistros", folders).agg(F.coalesce(F.max("sk_sinistro"), F.lit(0))).first()[0]
     facts = star.ft_sinistros.withColumn("sk_sinistro", F.col("sk_sinistro") + F.lit(above))
     return Star(**added, ft_sinistros=facts)
 
@@ -111,12 +124,13 @@ class LoadResult:
         return not self.violations
 
 
-def write_checked_star(star: Star, root: str, onto: Sequence[str] = ()) -> LoadResult:
+def write_checked_star(star: Star, root: str, onto: Sequence[str] = (), replaced: DataFrame | None = None) -> LoadResult:
     """Write a star under a new run folder of ``root``, check it, publish if clean.
 
     ``onto`` lists the run folders of an existing star to add to: only what it
     lacks is written, and only that and the members are checked.  ``star`` must
-    use this library's surrogate keys.  The marker that publishes the runs is
+    use this library's surrogate keys.  ``replaced`` holds the ``sk_sinistro``
+    of facts of ``onto`` that no longer count.  The marker that publishes the runs is
     written last and only when no rule has a violation; otherwise readers keep
     the previous star, and the refusal is logged.
     """
@@ -124,7 +138,10 @@ def write_checked_star(star: Star, root: str, onto: Sequence[str] = ()) -> LoadR
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     root = root.rstrip("/")
     run = f"{root}/run-{stamp}-{uuid.uuid4().hex[:8]}"
-    written = write_star(new_rows(star, read_star(spark, *onto)) if onto else star, run)
+    if replaced is not None:
+        run += REPLACING
+        replaced.select("sk_sinistro").write.parquet(f"{run}/{REPLACED}")
+    written = write_star(new_rows(star, onto) if onto else star, run)
     whole = read_star(spark, *onto, run)
     checked = Star(**whole.dimensions, ft_sinistros=written.ft_sinistros)
     bad = check_constraints(checked).where(F.col("violations") > 0).collect()
@@ -168,6 +185,41 @@ def add_to_warehouse(staged: DataFrame, root: str) -> Star:
     return result.star
 
 
+def correct_star(rows: DataFrame, root: str, onto: Sequence[str], work_dir: str) -> tuple[LoadResult, DataFrame]:
+    """Bring accidents that landed again, or for the first time, into the star of the run folders ``onto``.
+
+    ``rows`` are staged rows with their landing columns, landed after those
+    that the star was built from; the last one of each id counts.  An id whose
+    only fact already says the same keeps it; otherwise its facts are replaced
+    by one.  Files of earlier runs stay as they are.  Returns the result and a
+    table (id_original, change) of the ids in ``rows``: new, corrected or
+    unchanged.  ``work_dir`` is an unused folder on shared storage.
+    """
+    spark = rows.sparkSession
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
+    built = build_star(written(merge_latest(None, rows), "latest"))
+    values = [c for c in FACT_COLUMNS if c not in ("sk_sinistro", "id_original")]
+    fresh = built.ft_sinistros.select(F.col("id_original").alias("_id"), F.struct(*values).alias("_fresh"))
+    old = read_star(spark, *onto).ft_sinistros.select("sk_sinistro", "id_original", F.struct(*values).alias("_old"))
+    touched = written(fresh.join(old, F.col("_id").eqNullSafe(F.col("id_original")), "left").select(
+        "_id", "sk_sinistro", F.col("_old").eqNullSafe(F.col("_fresh")).alias("same")
+    ), "touched")
+    change = F.when(F.count("sk_sinistro") == 0, "new").when((F.count("sk_sinistro") == 1) & F.bool_and("same"), "unchanged")
+    changes = written(touched.groupBy("_id").agg(change.otherwise("corrected").alias("change")), "changes")
+
+    def of(kinds: Sequence[str], df: DataFrame, c: str) -> DataFrame:
+        ids = changes.where(F.col("change").isin(*kinds)).select(F.col("_id").alias("_changed"))
+        return df.join(ids, F.col(c).eqNullSafe(F.col("_changed")), "left_semi")
+
+    facts = of(("new", "corrected"), built.ft_sinistros, "id_original")
+    result = write_checked_star(Star(**built.dimensions, ft_sinistros=facts), root, onto, of(("corrected",), touched, "_id"))
+    return result, changes.withColumnRenamed("_id", "id_original")
+
+
 def fits_schema() -> Column:
     """True for a staged row whose texts all fit the star's length limits."""
     fits = F.lit(True)
