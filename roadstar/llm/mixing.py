@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadstar.llm.running import running_start
 
-WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
+WORD = r"[^\x20\x09-\x0D]+"
 #: Words of a block.
 BLOCK_WORDS = 1024
 #: Points for each block: with three, no source can come up short of turns.
@@ -84,15 +84,16 @@ def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     counted = sources.withColumn("blocks", F.ceil(F.col("quota") / block_words)).where("blocks > 0")
     before = Window.partitionBy(F.lit(0)).orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     total = counted.agg(F.sum("blocks")).first()[0] or 0
-    units = counted.withColumn("first", F.coalesce(F.sum("blocks").over(before), F.lit(0))).select(
-        "source_no", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("blocks") - 1)).alias("unit")
-    )
+    # A source owns a stretch of the numbers below ``total``.  Points meet the few sources of their part of them.
+    width = total // RANGES + 1
+    stretches = counted.withColumn("first", F.coalesce(F.sum("blocks").over(before), F.lit(0))).withColumn("end", F.col("first") + F.col("blocks"))
+    owners = stretches.withColumn("part", F.explode(F.sequence(F.floor(F.col("first") / width), F.floor((F.col("end") - 1) / width))))
+    unit = F.least(F.floor(_golden(F.col("id")) * total), F.lit(total - 1))
     points = sources.sparkSession.range(POINTS * total).select(
-        F.col("id").alias("turn"), F.least(F.floor(_golden(F.col("id")) * total), F.lit(total - 1)).alias("unit"), F.lit(1).alias("one")
-    )
-    ranked = running_start(
-        points.join(units, "unit"), "source_no", F.floor(F.col("turn") * RANGES / max(POINTS * total, 1)), ["turn"], "one", "block"
+        F.col("id").alias("turn"), unit.alias("unit"), F.floor(unit / width).alias("part"), F.lit(1).alias("one")
     )
+    owned = points.join(owners, "part").where("first <= unit AND unit < end").select("turn", "source_no", "blocks", "one")
+    ranked = running_start(owned, "source_no", F.floor(F.col("turn") * RANGES / max(POINTS * total, 1)), ["turn"], "one", "block")
     return ranked.where("block < blocks").select("turn", "source_no", "block")
 
 
@@ -133,32 +134,17 @@ def mix_words(docs: DataFrame, work_dir: str) -> DataFrame:
     )
 
 
-def _first_words(text: Column, n: Column) -> Column:
-    """A text up to the end of its ``n``-th word."""
-    ends = F.split(text, rf"(?<={WORD[:-1]})(?={GAP})")
-    return F.array_join(F.slice(ends, F.lit(1), n), "")
-
-
 def mix_documents(docs: DataFrame, work_dir: str) -> DataFrame:
     """The mixed collection: the columns of ``docs``, a row for each time a document is taken, in schedule order.
 
-    Where a target ends inside a document, the text ends there too.  Rows
-    equal in doc_id and text share evenly what is taken of them.  Documents
-    without words are not taken.
+    Every text stays whole, so a source may exceed its target by less than one
+    document.  Rows equal in doc_id and text are one document and are taken
+    together.  Documents without words are not taken.
     """
     streamed(docs).write.parquet(f"{work_dir}/stream")
     stream = docs.sparkSession.read.parquet(f"{work_dir}/stream")
-    taken = mixed_pieces(stream).groupBy("source_no", "start", "pass").agg(F.sum("words").alias("words"), F.min("turn").alias("turn"))
-    copies = stream.where("size > 0").join(taken, ["source_no", "start"]).groupBy("doc_id", "text_hash", "pass").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("words").alias("words"), F.min("turn").alias("turn"), F.first("size").alias("size")
-    )
-    alike = stream.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("alike"))
-    shares = copies.join(alike.toDF("_id", "_hash", "alike"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select(
-        "_id", "_hash", F.col("turn").alias("_turn"), F.col("size").alias("_size"), F.ceil(F.col("words") / F.col("alike")).cast("int").alias("_words")
-    )
-    text = docs["text"].cast("string")
-    found = docs.join(shares, docs["doc_id"].eqNullSafe(shares["_id"]) & (F.xxhash64(text) == shares["_hash"]))
-    cut = F.when(F.col("_words") < F.col("_size"), _first_words(text, F.col("_words"))).otherwise(text)
-    return found.repartitionByRange("_turn").sortWithinPartitions("_turn").select(
-        *(cut.alias("text") if c == "text" else docs[c] for c in docs.columns)
-    )
+    taken = mixed_pieces(stream).groupBy("source_no", "start", "pass").agg(F.min("turn").alias("turn"))
+    copies = stream.where("size > 0").join(taken, ["source_no", "start"]).groupBy("doc_id", "text_hash", "pass").agg(F.min("turn").alias("turn"))
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == copies["text_hash"])
+    found = docs.join(copies, same)
+    return found.repartitionByRange(copies["turn"]).sortWithinPartitions(copies["turn"]).select(*(docs[c] for c in docs.columns))

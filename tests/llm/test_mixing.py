@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadstar.llm import mixing
 from roadstar.sources.tables import new_run_dir
@@ -73,15 +74,23 @@ def test_mixed_texts(spark, rows, docs):
     mixed = mixing.mix_documents(docs, new_run_dir(spark, "mixing-test"))
     assert mixed.columns == docs.columns
     texts = {r[0]: r[1] for r in rows}
-    words = Counter()
+    words, sizes, longest = Counter(), Counter(), Counter()
     for r in mixed.collect():
-        assert texts[r.doc_id].startswith(r.text)
+        assert texts[r.doc_id] == r.text
         words[r.source] += len(WORD.findall(r.text))
-    sizes = Counter()
-    for _, t, s, _ in rows:
-        sizes[s] += len(WORD.findall(t or ""))
+    # One document is there twice, and its rows are taken together.
+    for i, t, s, _ in rows:
+        n = len(WORD.findall(t or ""))
+        sizes[s] += n
+        longest[s] = max(longest[s], 2 * n if i == 7 else n)
     for source, target in plain_targets(sizes).items():
-        assert abs(words[source] - target) <= 3
+        assert round(target) <= words[source] < target + longest[source] + 1
+
+
+def test_clashing_columns(spark, rows, docs):
+    own = docs.withColumnsRenamed({"start": "turn"}).withColumns({"text_hash": F.lit(1), "pass": F.lit("x"), "size": F.lit(None).cast("int"), "part": F.lit(0)})
+    mixed = mixing.mix_documents(own, new_run_dir(spark, "mixing-test"))
+    assert mixed.columns == own.columns and mixed.where("text_hash = 1 AND pass = 'x'").count() == mixed.count() > 0
 
 
 def test_empty_table(spark):
