@@ -4,9 +4,10 @@ Each text is measured by counts that need only its own words.  A document that
 fails a fixed limit is rejected.  For the others four statistics are compared
 with those of the same language and source: the Mahalanobis distance from a
 minimum-covariance-determinant estimate, which follows the most compact three
-quarters of a group and so isn't drawn towards junk.  Groups too small for an
-estimate are judged together, by language and then all in one; if even those
-are too few, by an estimate over all documents.
+quarters of a group and so isn't drawn towards junk.  Each group's estimate is
+blended with that of its language, and this with that of all documents, the
+more the fewer documents it has.  So a small group is judged mostly by its
+like, and no number of documents switches the estimate.
 
 Everything is built-in column functions.  Texts are measured where they are
 read; only sums per group are shuffled, combined before they travel.
@@ -16,21 +17,23 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 8
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 #: Statistic and the standard deviation that always counts as ordinary spread.
 STATISTICS = {"word_length": 0.1, "symbols": 0.01, "duplicate_lines": 0.1, "variety": 0.15}
-#: Share of a group that the estimate follows, and the refinements it gets.
-COVERAGE, REFINEMENTS = 0.75, 4
+#: Share of a group that the estimate follows.
+COVERAGE = 0.75
+#: Refinements go on while some estimate's log determinant falls by STILL_FALLING, up to MAX_TURNS of them.
+STILL_FALLING, MAX_TURNS = 0.05, 25
 #: How rarely an ordinary document may be as far out as a rejected one.
 OUTLIER_CHANCE = 1e-8
-#: Documents that a group needs for an estimate of its own.
-GROUP_ROWS = 100
-#: The pool that all documents take part in, besides their own.
-EVERYTHING = "everything"
+#: Documents with which a group weighs as much as what it is blended with.
+EQUAL_ROWS = 100
+#: Estimates that tasks may hold beside the rows, a few hundred bytes each; with more, Spark plans the join.
+HELD_ESTIMATES = 50_000
 
 
 def _let(value: Column, body) -> Column:
@@ -121,7 +124,7 @@ def _spread_correction() -> float:
 
 
 def _whitening(moments: DataFrame) -> DataFrame:
-    """(pool, mean_i, white_i_j) of (pool, mean_i, cov_i_j): the inverse of the covariance's Cholesky factor."""
+    """Add the inverse of the covariance's Cholesky factor (white_i_j) and the log determinant."""
     df, n = moments, len(STATISTICS)
     for i in range(n):
         for j in range(i + 1):
@@ -131,77 +134,124 @@ def _whitening(moments: DataFrame) -> DataFrame:
         for j in range(i + 1):
             rest = sum((F.col(f"low_{i}_{k}") * F.col(f"white_{k}_{j}") for k in range(j, i)), F.lit(0.0))
             df = df.withColumn(f"white_{i}_{j}", (F.lit(1.0) if i == j else -rest) / F.col(f"low_{i}_{i}"))
-    return df.select("pool", *(c for c in df.columns if c.startswith(("mean_", "white_"))))
+    log_det = sum((2 * F.log(f"low_{i}_{i}") for i in range(n)), F.lit(0.0))
+    return df.withColumn("log_det", log_det).drop(*(c for c in df.columns if c.startswith("low_")))
 
 
 def _distance(x: list[Column]) -> Column:
-    """Squared Mahalanobis distance, with the pool's estimate beside the row."""
+    """Squared Mahalanobis distance, with the estimate beside the row."""
     off = [x[i] - F.col(f"mean_{i}") for i in range(len(x))]
     return sum(F.pow(sum(F.col(f"white_{i}_{j}") * off[j] for j in range(i + 1)), F.lit(2)) for i in range(len(x)))
 
 
-def _pools(sizes: DataFrame) -> DataFrame:
-    """(lang, source, pool) of (lang, source, n): which documents share an estimate; EVERYTHING where too few are left."""
-    small = F.when(F.col("n") < GROUP_ROWS, F.col("n"))
-    by_lang = sizes.groupBy("lang").agg(F.coalesce(F.sum(small), F.lit(0)).alias("n_lang"))
-    both = sizes.join(by_lang.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
-    rest = F.when((F.col("n") < GROUP_ROWS) & (F.col("n_lang") < GROUP_ROWS), F.col("n"))
-    # One row per language and source takes part in the total.
-    return both.withColumn("n_rest", F.sum(rest).over(Window.partitionBy(F.lit(0)))).select(
-        "lang", "source",
-        F.when(F.col("n") >= GROUP_ROWS, F.to_json(F.struct("lang", "source")))
-        .when(F.col("n_lang") >= GROUP_ROWS, F.to_json(F.struct("lang")))
-        .when(F.col("n_rest") >= GROUP_ROWS, F.lit("rest")).otherwise(EVERYTHING).alias("pool"),
+def _pools() -> list[Column]:
+    """The three groups a document is in: all documents, its language, and its language and source."""
+    nulls = {"ignoreNullFields": "false"}
+    return [F.lit("all"), F.to_json(F.struct("lang"), nulls), F.to_json(F.struct("lang", "source"), nulls)]
+
+
+def _first_estimates(rows: DataFrame) -> DataFrame:
+    """Three estimates per pool to start from: by quartiles, by the outer tenths, and by mean and covariance."""
+    n, tolerances = len(STATISTICS), [t ** 2 for t in STATISTICS.values()]
+    x = [f"x_{i}" for i in range(n)]
+    known = rows.groupBy("pool").agg(
+        *(F.percentile_approx(c, [0.1, 0.25, 0.5, 0.75, 0.9], 1000).alias(c) for c in x),
+        *(F.avg(c).alias(f"avg_{i}") for i, c in enumerate(x)),
+        *(F.covar_pop(x[i], x[j]).alias(f"covar_{i}_{j}") for i in range(n) for j in range(i + 1)),
     )
 
+    def spread(low: int, high: int, width: float) -> list[Column]:
+        """Medians, and variances as a normal distribution with these percentiles has them; ``width`` is its standard distance."""
+        return [F.col(c)[2].alias(f"mean_{i}") for i, c in enumerate(x)] + [
+            (F.pow((F.col(x[i])[high] - F.col(x[i])[low]) / width, F.lit(2)) + tolerances[i] if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}")
+            for i in range(n) for j in range(i + 1)
+        ]
 
-def judge(measured: DataFrame, work_dir: str) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to rows that hold lang, source and ``measures`` (a struct).
+    plain = [F.col(f"avg_{i}").alias(f"mean_{i}") for i in range(n)] + [
+        (F.col(f"covar_{i}_{j}") + (tolerances[i] if i == j else 0.0)).alias(f"cov_{i}_{j}") for i in range(n) for j in range(i + 1)
+    ]
+    starts = F.explode(F.array(*(F.struct(F.lit(k).alias("start"), *c) for k, c in enumerate((spread(1, 3, 1.349), spread(0, 4, 2.563), plain)))))
+    return known.select("pool", starts.alias("s")).select("pool", "s.*")
 
-    A document fails by a fixed limit, or by its distance from its pool's
-    estimate.  Where fewer than GROUP_ROWS documents are left for an estimate,
-    that over all documents judges them.  NULL is a language or source like
-    any other.  ``measured`` is read several times, so pass a written table;
-    ``work_dir`` is an unused folder on shared storage.
+
+def robust_estimates(rows: DataFrame, work_dir: str) -> DataFrame:
+    """(pool, n, mean_i, cov_i_j): the minimum-covariance-determinant estimate of each pool of rows (pool, x_i).
+
+    Each of several first estimates is refined: the nearest COVERAGE of the
+    pool gives the next estimate, whose determinant is smaller, until none
+    falls any more.  The smallest is kept.  ``rows`` is read several times, so
+    pass a written table.
     """
-    spark, n = measured.sparkSession, len(STATISTICS)
-    names = [f"x_{i}" for i in range(n)]
+    spark, n = rows.sparkSession, len(STATISTICS)
+    names, key = [f"x_{i}" for i in range(n)], ["pool", "start"]
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        """The table read back: tables of one row per group are then known to be small before a join is planned."""
         df.write.parquet(f"{work_dir}/{name}")
         return spark.read.parquet(f"{work_dir}/{name}")
 
-    usable = measured.where(~base_failed(F.col("measures")))
-    pools = written(_pools(usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))), "pools")
-    pools = pools.toDF("_lang", "_source", "pool")
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    left_over = pools.where(F.col("pool") == EVERYTHING).count() > 0
-    joined = F.explode(F.array_distinct(F.array("pool", F.lit(EVERYTHING)))) if left_over else F.col("pool")
-    rows = written(usable.join(pools, same).select(
-        joined.alias("pool"), *(x.alias(c) for x, c in zip(statistics(F.col("measures")), names))
-    ), "statistics")
-
-    quartiles = rows.groupBy("pool").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in names))
-    moments = quartiles.select(
-        "pool", *(F.col(c)[1].alias(f"mean_{i}") for i, c in enumerate(names)),
-        *((F.pow((F.col(names[i])[2] - F.col(names[i])[0]) / 1.349, F.lit(2)) + tolerance ** 2 if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}")
-          for i, tolerance in enumerate(STATISTICS.values()) for j in range(i + 1)),
-    )
-    estimate = written(_whitening(moments), "estimate-0")
+    estimate = written(_whitening(_first_estimates(rows)), "estimate-0")
+    small = estimate.count() <= HELD_ESTIMATES
+    beside = F.broadcast if small else lambda df: df
     correction = _spread_correction()
-    for turn in range(1, REFINEMENTS + 1):
-        far = rows.join(estimate, "pool").select("pool", *names, _distance([F.col(c) for c in names]).alias("far"))
-        limit = written(far.groupBy("pool").agg(F.percentile_approx("far", COVERAGE, 1000).alias("limit")), f"limit-{turn}")
-        core = far.join(limit, "pool").where("far <= limit")
-        moments = core.groupBy("pool").agg(
+    for turn in range(1, MAX_TURNS + 1):
+        far = rows.join(beside(estimate), "pool").select(*key, *names, _distance([F.col(c) for c in names]).alias("far"))
+        limit = written(far.groupBy(*key).agg(F.percentile_approx("far", COVERAGE, 1000).alias("limit")), f"limit-{turn}")
+        core = far.join(beside(limit), key).where("far <= limit")
+        moments = core.groupBy(*key).agg(
             *(F.avg(c).alias(f"mean_{i}") for i, c in enumerate(names)),
             *((F.covar_pop(names[i], names[j]) * correction + (tolerance ** 2 if i == j else 0.0)).alias(f"cov_{i}_{j}")
               for i, tolerance in enumerate(STATISTICS.values()) for j in range(i + 1)),
         )
-        estimate = written(_whitening(moments), f"estimate-{turn}")
+        before, estimate = estimate.select(*key, F.col("log_det").alias("before")), written(_whitening(moments), f"estimate-{turn}")
+        # The first estimates cover whole pools, so their determinants say nothing about the next.
+        if turn > 1 and estimate.join(before, key).where(F.col("log_det") < F.col("before") - STILL_FALLING).isEmpty():
+            break
+    kept = [c for c in estimate.columns if c.startswith(("mean_", "cov_"))]
+    best = estimate.groupBy("pool").agg(F.min_by(F.struct(*kept), F.struct("log_det", "start")).alias("e")).select("pool", "e.*")
+    return written(best.join(rows.groupBy("pool").agg(F.count(F.lit(1)).alias("n")), "pool"), "estimates")
+
+
+def _blended(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add to (pool_0, pool_1, pool_2) the estimate of the last, blended with those before it by their weights."""
+    n = len(STATISTICS)
+    moments = [f"mean_{i}" for i in range(n)] + [f"cov_{i}_{j}" for i in range(n) for j in range(i + 1)]
+    df = groups.join(estimates.drop("n").withColumnRenamed("pool", "pool_0"), "pool_0")
+    for level in (1, 2):
+        own = estimates.select(F.col("pool").alias(f"pool_{level}"), F.col("n").alias("own_n"), *(F.col(c).alias(f"own_{c}") for c in moments))
+        df = df.join(own, f"pool_{level}")
+        # Squared, since a few documents say next to nothing about a covariance.
+        size = F.pow("own_n", F.lit(2))
+        w = size / (size + EQUAL_ROWS ** 2)
+        apart = [F.col(f"own_mean_{i}") - F.col(f"mean_{i}") for i in range(n)]
+        both = {c: w * F.col(f"own_{c}") + (1 - w) * F.col(c) for c in moments}
+        # Two groups together also spread by how far apart their centres are.
+        both |= {f"cov_{i}_{j}": both[f"cov_{i}_{j}"] + w * (1 - w) * apart[i] * apart[j] for i in range(n) for j in range(i + 1)}
+        df = df.withColumns(both).drop("own_n", *(f"own_{c}" for c in moments))
+    return df
 
-    known = written(pools.join(estimate, "pool").drop("pool"), "known")
+
+def judge(measured: DataFrame, work_dir: str) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to rows that hold lang, source and ``measures`` (a struct).
+
+    A document fails by a fixed limit, or by its distance from the blended
+    estimate of its language and source.  NULL is a language or source like
+    any other.  ``measured`` is read several times, so pass a written table;
+    ``work_dir`` is an unused folder on shared storage.
+    """
+    spark = measured.sparkSession
+    usable = measured.where(~base_failed(F.col("measures")))
+    usable.select(
+        F.explode(F.array(*_pools())).alias("pool"), *(x.alias(f"x_{i}") for i, x in enumerate(statistics(F.col("measures"))))
+    ).write.parquet(f"{work_dir}/statistics")
+    estimates = robust_estimates(spark.read.parquet(f"{work_dir}/statistics"), work_dir)
+
+    groups = usable.select("lang", "source").distinct().select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), *(p.alias(f"pool_{i}") for i, p in enumerate(_pools()))
+    )
+    # Written first, so that Spark knows how small the table is before it plans the join.
+    _whitening(_blended(groups, estimates)).drop("pool_0", "pool_1", "pool_2").write.parquet(f"{work_dir}/known")
+    known = spark.read.parquet(f"{work_dir}/known")
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     near = F.coalesce(_distance(statistics(F.col("measures"))) <= _chi2_4_quantile(OUTLIER_CHANCE), F.lit(True))
     failed = base_failed(F.col("measures"))
     return measured.join(known, same, "left").select(
