@@ -1,11 +1,16 @@
-"""Run one job over a folder of input tables and write its result.
+"""Load accident files into a warehouse, report from it, or run one job over input tables.
 
+    python -m roadstar load CSV_FOLDER WAREHOUSE [--table NAME]
+    python -m roadstar report REPORT WAREHOUSE [--output PATH]
     python -m roadstar JOB INPUT_FOLDER OUTPUT_PATH
-    spark-submit --py-files roadstar.zip roadstar/__main__.py JOB INPUT_FOLDER OUTPUT_PATH
 
-JOB is the name of a function of :mod:`roadstar.plans.jobs`, such as
-``load_star`` or ``carnival_vs_rest``; ``python -m roadstar --list`` prints
-them.  The result is written as Parquet to OUTPUT_PATH.
+``load`` appends the folder's files to the staging table NAME and to the star,
+both kept under the folder WAREHOUSE, and prints what became of each file.
+``report`` runs a function of :mod:`roadstar.plans.reports`, such as
+``top_highways``, over that star.  JOB is the name of a function of
+:mod:`roadstar.plans.jobs`; its result is written as Parquet.  ``--list`` prints
+the names of reports and jobs.  On a cluster, submit this file with the package
+zipped into ``--py-files``.
 """
 
 from __future__ import annotations
@@ -13,40 +18,84 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadstar.plans import jobs
+from roadstar.plans import jobs, raw_loads, reports, warehouse
+from roadstar.schemas import FILE_STAGING_SCHEMA
+from roadstar.sources.csv_folder import folder_label, write_folder_lines
+from roadstar.sources.staging import staging_at
 
 
-def available_jobs() -> dict:
-    """Public functions of the jobs module that take (spark, folder) and return a DataFrame."""
+def _functions(module, first: list[str]) -> dict[str, Callable[..., DataFrame]]:
+    """Public functions of a module that need only the parameters ``first`` and return a DataFrame."""
     out = {}
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != jobs.__name__:
+    for name, fn in inspect.getmembers(module, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != module.__name__:
             continue
         sig = inspect.signature(fn)
-        returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
-        if list(sig.parameters)[:2] == ["spark", "folder"] and returns_frame:
+        needed = [n for n, p in sig.parameters.items() if p.default is p.empty]
+        if needed == first and sig.return_annotation in ("DataFrame", DataFrame):
             out[name] = fn
     return out
 
 
+def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Jobs that take (spark, folder)."""
+    return _functions(jobs, ["spark", "folder"])
+
+
+def available_reports() -> dict[str, Callable[..., DataFrame]]:
+    """Reports over a star."""
+    return _functions(reports, ["star"])
+
+
+def load(spark: SparkSession, folder: str, root: str, table: str) -> DataFrame:
+    """Load a folder of CSV files into the warehouse under ``root``; return the per-file report."""
+    root = root.rstrip("/")
+    work = f"{root}/loads/{uuid.uuid4().hex[:12]}"
+    staging = staging_at(spark, table, f"{root}/staging/{table}", FILE_STAGING_SCHEMA)
+    lines = write_folder_lines(spark, folder, f"{work}/lines")
+    return raw_loads.load_warehouse(lines, staging, f"{root}/star", work, folder_label(folder))
+
+
+def _show(df: DataFrame) -> None:
+    """Print a small result, one row per file or group."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
+
+
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="roadstar", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="?")
-    parser.add_argument("input_folder", nargs="?")
-    parser.add_argument("output_path", nargs="?")
-    parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser = argparse.ArgumentParser(prog="roadstar", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("command", nargs="?", help="load, report or a job's name")
+    parser.add_argument("source", nargs="?", help="CSV folder, report name or input folder")
+    parser.add_argument("target", nargs="?", help="warehouse folder or output path")
+    parser.add_argument("--table", default="staging_sinistros", help="name of the staging table to load")
+    parser.add_argument("--output", help="write a report as Parquet there instead of printing it")
+    parser.add_argument("--list", action="store_true", help="print the names of reports and jobs and exit")
     args = parser.parse_args(argv)
-    available = available_jobs()
+    known_jobs, known_reports = available_jobs(), available_reports()
     if args.list:
-        print("\n".join(sorted(available)))
+        print("\n".join(["Reports:", *sorted(known_reports), "", "Jobs:", *sorted(known_jobs)]))
         return 0
-    if not (args.job and args.input_folder and args.output_path) or args.job not in available:
-        parser.error("give a job name (see --list), an input folder and an output path")
-    spark = SparkSession.builder.appName(f"roadstar-{args.job}").getOrCreate()
-    available[args.job](spark, args.input_folder).write.parquet(args.output_path)
+    if not args.target or args.command not in ("load", "report", *known_jobs):
+        parser.error("give a command or job (see --list) and two places")
+    if args.command == "report" and args.source not in known_reports:
+        parser.error(f"no report named {args.source} (see --list)")
+    spark = SparkSession.builder.appName(f"roadstar-{args.command}").getOrCreate()
+    if args.command == "load":
+        _show(load(spark, args.source, args.target, args.table).orderBy("file_name"))
+    elif args.command == "report":
+        found = known_reports[args.source](warehouse.read_published_star(spark, f"{args.target.rstrip('/')}/star"))
+        if args.output:
+            found.write.parquet(args.output)
+        else:
+            _show(found)
+    else:
+        known_jobs[args.command](spark, args.source).write.parquet(args.target)
     return 0
 
 

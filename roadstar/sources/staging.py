@@ -38,6 +38,15 @@ def create_staging(spark: SparkSession, table: str, schema: T.StructType = STAGI
     return table
 
 
+def staging_at(spark: SparkSession, table: str, location: str, schema: T.StructType = STAGING_SCHEMA) -> str:
+    """A staging table whose rows are kept under ``location``, where later sessions find them again."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet PARTITIONED BY (ano) LOCATION '{location}'")
+    # An empty write makes sure that the place exists.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("ano").parquet(location)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return table
+
+
 def conform_staging(df: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> DataFrame:
     """Exactly the staging columns and types; missing ones become typed NULLs."""
     present = set(df.columns)
