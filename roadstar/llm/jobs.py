@@ -6,6 +6,7 @@ production, and returns one row per document, vector, page or piece.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +41,8 @@ URL_RULES = (
 #: Session setting that holds the secret key of pseudonyms; a public default serves trials only.
 KEY_SETTING, TRIAL_KEY = "spark.roadstar.pseudonymKey", "trial"
 
+log = logging.getLogger(__name__)
+
 
 def tokenizer_definition(name: str = "byte_bpe_50k.json") -> str:
     """A tokenizer, byte-level BPE by default, in the folder that TOKENIZER_DIR names."""
@@ -48,6 +51,8 @@ def tokenizer_definition(name: str = "byte_bpe_50k.json") -> str:
 
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The secret key of pseudonyms from the session's settings."""
+    if spark.conf.get(KEY_SETTING, None) is None:
+        log.warning("%s is not set: anyone can undo pseudonyms made with the public trial key", KEY_SETTING)
     return spark.conf.get(KEY_SETTING, TRIAL_KEY).encode()
 
 

@@ -21,7 +21,7 @@ def sample_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
 
     The sample is the first ``rows`` labelled documents for which ``usable``
     holds, in the order of a hash of their doc_id, less those over
-    ``max_bytes``; so ``rows`` times ``max_bytes`` bounds its size, and reruns
+    ``max_bytes``, and never more than ``rows`` where ids repeat; so ``rows`` times ``max_bytes`` bounds its size, and reruns
     take the same.  Missing labels are left out; a NULL text is empty.
     """
     chosen = labels.where(usable & F.col(label).isin(0, 1)).select(
@@ -30,7 +30,7 @@ def sample_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
     text = F.coalesce(docs["text"].cast("binary"), F.lit(b""))
     found = docs.where(F.length(text) <= max_bytes).join(F.broadcast(chosen), docs["doc_id"] == F.col("_id")).select(
         text.alias("text"), "_label", "_id"
-    ).toArrow().sort_by([("_id", "ascending"), ("text", "ascending"), ("_label", "ascending")])
+    ).orderBy("_id", "text", "_label").limit(rows).toArrow()
     return found["text"].to_pylist(), found["_label"].to_pylist()
 
 

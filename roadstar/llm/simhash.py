@@ -172,12 +172,14 @@ def near_duplicates(docs: DataFrame, work_dir: str, shingle_words: int = 3, radi
     """(doc_id, fingerprint BIGINT, component_id) per row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable over fingerprints at most
-    ``radius`` bits apart.  Only ``doc_id`` and ``text`` are read.  Empty, NULL
+    ``radius`` (at most 3) bits apart.  Only ``doc_id`` and ``text`` are read.  Empty, NULL
     and white-space texts share fingerprint 0 and are linked like any other;
     repeated rows are returned as often as they come; a row without a doc_id
     takes part and gets its group's smallest known id.  ``work_dir`` is an
     unused folder on shared storage.
     """
+    if radius >= COARSE_SLICES:
+        raise ValueError(f"radius must be below {COARSE_SLICES}, the number of slices of which one has to agree")
     spark = docs.sparkSession
     fingerprints(docs, shingle_words).write.parquet(f"{work_dir}/fingerprints")
     rows = spark.read.parquet(f"{work_dir}/fingerprints")
@@ -196,13 +198,23 @@ def near_duplicates(docs: DataFrame, work_dir: str, shingle_words: int = 3, radi
 def drop_near_duplicates(docs: DataFrame, work_dir: str, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """The rows of ``docs`` with one document left of every near-duplicate group: its smallest doc_id.
 
-    All columns are kept.  Rows equal in doc_id and text are one document.  A
-    row without a doc_id can't be told from others and stays.
+    All columns are kept.  Rows equal in doc_id and text are one document, of
+    which the first as JSON stays.  A row without a doc_id can't be told from
+    others and stays.
     """
     text_hash = F.xxhash64(docs["text"])
     # Different texts may share a doc_id, so both tell a document; ids are compared first.
     document = F.when(docs["doc_id"].isNotNull(), F.struct(docs["doc_id"].alias("_id"), text_hash.alias("_hash")))
     found = near_duplicates(docs.select(document.alias("doc_id"), "text"), work_dir, shingle_words, radius)
-    dropped = found.where("doc_id != component_id").select("doc_id.*").distinct()
-    left = docs.join(dropped, (docs["doc_id"] == dropped["_id"]) & (text_hash == dropped["_hash"]), "left_anti")
-    return left.dropDuplicates(["doc_id", "text"])
+    # Both tables are written, so that Spark knows how small they are and needn't shuffle texts to meet them.
+    found.where("doc_id != component_id").select("doc_id.*").distinct().write.parquet(f"{work_dir}/dropped")
+    found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id.*").write.parquet(f"{work_dir}/repeated")
+    dropped, repeated = (docs.sparkSession.read.parquet(f"{work_dir}/{name}") for name in ("dropped", "repeated"))
+
+    def met(df: DataFrame, documents: DataFrame, how: str) -> DataFrame:
+        return df.join(documents, (df["doc_id"] == documents["_id"]) & (F.xxhash64(df["text"]) == documents["_hash"]), how)
+
+    left = met(docs, dropped, "left_anti")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    merged = met(left, repeated, "left_semi").select(row.alias("row")).groupBy("row.doc_id", "row.text").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return met(left, repeated, "left_anti").unionByName(merged.select("row.*"))

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from roadstar.llm.tokens import encoder
 
 BLOCK_IDS = 1 << 16
+#: Texts that share a file on average, and the least a file holds where there are fewer files than cores.
+FILE_TEXT_BYTES, FEW_TEXT_BYTES = 1 << 28, 1 << 23
 MAGIC = b"IDSBITS1"
 #: magic, bits an id, ids, blocks, documents, documents without a doc_id
 TRAILER = "<8sIQQQQ"
@@ -98,6 +100,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     Only ``doc_id`` (a whole number) and ``text`` are read.  A NULL or empty
     text is its end id alone.  Rows that share a doc_id follow one another in
     the order of their texts.  ``tokenizer`` is a tokenizer's JSON definition.
+    The size of all texts sets the number of files, so a file stays far below
+    the 2 GB that Spark reads as one value.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +143,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             yield record(numbers + struct.pack(TRAILER, MAGIC, bits, n_ids, len(blocks), len(starts), unnamed))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    files = max(size // FILE_TEXT_BYTES, min(size // FEW_TEXT_BYTES, cores)) + 1
+    ordered = rows.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
     # The writer hands a string's bytes on as they are.
     ordered.mapInArrow(encoded, "value binary").select(F.col("value").cast("string")).write.option("lineSep", "\n").text(path)
 

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 SHARED_SECOND_LABELS = ("ac", "co", "com", "edu", "gov", "ne", "net", "or", "org")
 #: A host is blocked if its share of bad pages lies above LIMIT by DOUBT standard deviations.
 LIMIT, DOUBT = 0.5, 2.0
-#: A page that no rule decides counts as so much of a good one: nothing speaks against it, but nothing vouches for it.
-UNDECIDED = 0.5
 
 
 def host(url: Column) -> Column:
@@ -103,19 +101,21 @@ def host_reputation(outcomes: DataFrame, work_dir: str) -> DataFrame:
     return _shrunk(hosts.join(domains.select("domain", *found), "domain")).select("host", "mean", F.sqrt("variance").alias("deviation"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], work_dir: str) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], work_dir: str, undecided: float = 0.5) -> DataFrame:
     """(page_id, host, path, rule, verdict) per row of ``pages`` (page_id, url).
 
     verdict is ``allow`` or ``block``: that of the longest fitting rule, else
     that of the host's reputation.  For that, pages that a rule blocks are bad
-    and all others good, so a rule for one path doesn't condemn a whole host.
+    and those that a rule allows good.  A page that no rule decides counts as
+    ``undecided`` of a good one: nothing speaks against it, but nothing vouches
+    for it.  So a rule for one path doesn't condemn a whole host.
     A URL without a host is allowed.  ``work_dir`` is an unused folder on
     shared storage.
     """
     found = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     ruled = found.withColumn("fits", longest_rule(F.col("host"), F.col("path"), rules))
     verdict = F.col("fits.verdict")
-    good = F.when(verdict == "block", 0.0).when(verdict == "allow", 1.0).otherwise(UNDECIDED)
+    good = F.when(verdict == "block", 0.0).when(verdict == "allow", 1.0).otherwise(float(undecided))
     outcomes = ruled.where("host != ''").select("host", F.when(verdict == "block", 1.0).otherwise(0.0).alias("bad"), good.alias("good"))
     doubtful = F.col("mean") - DOUBT * F.col("deviation") > LIMIT
     return ruled.join(host_reputation(outcomes, work_dir), "host", "left").select(

@@ -105,3 +105,17 @@ def test_other_text_with_a_dropped_id_stays(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs, new_run_dir(spark, "simhash-test")).count() == 0
+
+
+def test_rows_without_an_id_and_repeated_rows(spark):
+    base = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, base, "x"), (None, base, "x"), (1, base, "b"), (1, base, "a"), (1, base, None), (1, base, "a"), (2, base, "c"), (3, None, "d")]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(parts)
+        kept = simhash.drop_near_duplicates(docs, new_run_dir(spark, "simhash-test"))
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[3], rows[7]], key=str)
+
+
+def test_too_wide_a_radius_is_refused(spark):
+    with pytest.raises(ValueError, match="radius"):
+        simhash.near_duplicates(spark.createDataFrame([(1, "a")], "doc_id long, text string"), "unused", radius=4)
