@@ -27,7 +27,7 @@ OTHER_SPACE, HELD = re.compile(r" (?!\S)"), "\0"
 SIMPLE_WORD, TWO_LINES = r"^[A-Za-zÀ-ÖØ-öø-ÿ][A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:-@\[-`{-~\n]*\z", "\n\n"
 INNER_PIECE = re.compile(r"[!-&(-/:-@\[-`{-~]+|[0-9]+|\n")
 #: Characters from which on texts are encoded together.
-BLOCK_CHARACTERS = 1 << 24
+BLOCK_CHARACTERS = 1 << 23
 #: Words handed to the library in one call, whose result is far larger than the ids.
 CALL_WORDS = 1 << 14
 
