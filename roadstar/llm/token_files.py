@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from roadstar.llm.tokens import encoder
 
 BLOCK_IDS = 1 << 16
-#: Texts that share a file on average, and the least a file holds where there are fewer files than cores.
-FILE_TEXT_BYTES, FEW_TEXT_BYTES = 1 << 28, 1 << 23
+#: Bytes of texts whose ids share a file on average; a task that reads a file holds it whole.
+FILE_TEXT_BYTES = 1 << 25
+#: Characters encoded together.
+BLOCK_CHARACTERS = 1 << 24
 MAGIC = b"IDSBITS1"
 #: magic, bits an id, ids, blocks, documents, documents without a doc_id
 TRAILER = "<8sIQQQQ"
@@ -119,7 +121,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
         for batch in batches:
             texts = ["" if t is None else t for t in batch["text"].to_pylist()]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tool.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tool.encode(texts, BLOCK_CHARACTERS)):
                 ids += end
                 starts.append(n_ids)
                 doc_ids.append(doc_id or 0)
@@ -144,9 +146,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    files = max(size // FILE_TEXT_BYTES, min(size // FEW_TEXT_BYTES, cores)) + 1
-    ordered = rows.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = rows.repartitionByRange(size // FILE_TEXT_BYTES + 1, "doc_id").sortWithinPartitions("doc_id", "text")
     # The writer hands a string's bytes on as they are.
     ordered.mapInArrow(encoded, "value binary").select(F.col("value").cast("string")).write.option("lineSep", "\n").text(path)
 

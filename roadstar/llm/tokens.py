@@ -26,7 +26,7 @@ OTHER_SPACE, HELD = re.compile(r" (?!\S)"), "\0"
 #: An apostrophe may belong to the letters after it, so words with one are left to the library.
 SIMPLE_WORD, TWO_LINES = r"^[A-Za-zÀ-ÖØ-öø-ÿ][A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:-@\[-`{-~\n]*\z", "\n\n"
 INNER_PIECE = re.compile(r"[!-&(-/:-@\[-`{-~]+|[0-9]+|\n")
-#: Characters from which on texts are encoded together.
+#: Characters from which on texts are encoded together, unless a caller says otherwise: more take less time and more memory.
 BLOCK_CHARACTERS = 1 << 23
 #: Words handed to the library in one call, whose result is far larger than the ids.
 CALL_WORDS = 1 << 14
@@ -102,13 +102,13 @@ class Encoder:
         for first, start, end in zip(firsts, bounds, bounds[1:]):
             yield first + data[places[start + 1]:places[end]]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[str], block_characters: int = BLOCK_CHARACTERS) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         some, size = [], 0
         for text in texts:
             some.append(text)
             size += len(text)
-            if size >= BLOCK_CHARACTERS:
+            if size >= block_characters:
                 yield from self._block(some)
                 some, size = [], 0
         if some:
