@@ -36,8 +36,9 @@ from roadstar.operators.dimensions import (
     insert_missing_members,
     member_attributes,
 )
+from roadstar.operators.drift import yearly_format_drift as format_drift
 from roadstar.operators.followers import secondary_accidents as followers
-from roadstar.operators.history import accident_versions
+from roadstar.operators.history import accident_versions, published_figures
 from roadstar.operators.holidays import holiday_days, holidays_by_date
 from roadstar.operators.locations import DETAILS, detailed_locations
 from roadstar.operators.placebo import placebo_test
@@ -193,6 +194,11 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.data_quality_profile(records(spark, folder))
 
 
+def yearly_format_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in each raw column's formats and vocabulary from one year's files to the next."""
+    return format_drift(records(spark, folder))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that arrived in a later year's file than the year they happened."""
     return profiling.late_arrivals(records(spark, folder))
@@ -230,6 +236,11 @@ def accident_history(spark: SparkSession, folder: str) -> DataFrame:
     return accident_versions(staged(spark, folder, keep=LANDING_ORDER))
 
 
+def figures_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's accidents and deaths from every moment at which late or corrected records changed them."""
+    return published_figures(accident_history(spark, folder))
+
+
 def secondary_accidents(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents that soon followed another one close by, from each accident's latest version."""
     path = f"{new_run_dir(spark, 'latest')}/accidents"
@@ -585,6 +596,13 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stack_results(written)
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the totals of every combination of the dashboard's filters as a table and return it."""
+    path = f"{new_run_dir(spark, 'dashboard')}/cube"
+    reports.dashboard_cube(written_star(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- raw landing files --------------------------------------------------------
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -637,6 +655,7 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 def landing_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landing files into one lasting warehouse in two runs; report from its star after each."""
     table, root = _staging_table(spark, schema=FILE_STAGING_SCHEMA), new_run_dir(spark, "warehouse")
+    warehouse.start_star(spark, f"{root}/star", work_database(spark, f"{root}/tables", unique_name("star")))
     early = F.regexp_extract("file_path", "([^/]+)$", 1) < SECOND_RUN_FROM
     parts = []
     for run, chosen in enumerate((early, ~early), 1):

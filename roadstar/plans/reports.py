@@ -11,6 +11,7 @@ Spark plans as a bounded per-partition top-k.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -178,6 +179,35 @@ def carnival_vs_rest_per_year(star: Star) -> DataFrame:
     )
 
 
+def dashboard_cube(star: Star) -> DataFrame:
+    """Totals and daily rates for every combination of year, highway, cause and period.
+
+    ``filtros`` names the filters that a row sets; the others are NULL, while a
+    filter that it names may be NULL as a value.  Facts are reduced to one row
+    per date and combination before they are counted for all 16 sets of
+    filters, so that step grows with the values, not with the accidents.
+    """
+    filters = ["ano", "br", "causa_base", "periodo"]
+    facts = star.ft_sinistros.groupBy("sk_tempo", "sk_local", "sk_causa").agg(_count(), _deaths())
+    times = star.dm_tempo.select("sk_tempo", "data_completa", "ano", period_label("flag_carnaval").alias("periodo"))
+    cells = (
+        facts.join(times, "sk_tempo")
+        .join(star.dm_local.select("sk_local", "br"), "sk_local")
+        .join(star.dm_causa.select("sk_causa", "causa_base"), "sk_causa")
+        .groupBy(*filters, "data_completa").agg(F.sum("_n").alias("_n"), F.sum("_mortos").alias("_mortos"))
+    )
+    sets = [[*some, "data_completa"] for n in range(len(filters) + 1) for some in combinations(filters, n)]
+    named = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in filters)).alias("filtros")
+    per_day = cells.groupingSets(sets, *filters, "data_completa").agg(
+        named, F.sum("_n").alias("_n"), F.sum("_mortos").alias("_mortos")
+    )
+    totals = per_day.groupBy("filtros", *filters).agg(
+        F.sum("_n").cast("long").alias("total_acidentes"), F.count("data_completa").alias("dias_analisados"),
+        sum_or_zero("_mortos").alias("total_mortos"),
+    )
+    return totals.withColumn("media_acidentes_por_dia", rounded_ratio("total_acidentes", "dias_analisados"))
+
+
 def conditions_breakdown(star: Star) -> DataFrame:
     """Facts and deaths by weather and light phase."""
     t = member_totals(star, "dm_condicoes", ["condicao_tempo", "fase_dia"])

@@ -38,8 +38,8 @@ log = logging.getLogger(__name__)
 _DEFAULTS = {"flag_carnaval": "FALSE", **dict.fromkeys(MEASURES, "0")}
 
 
-def star_ddl(database: str) -> list[str]:
-    """CREATE TABLE statements of the five star tables in ``database``.
+def star_ddl(database: str, location: str | None = None) -> list[str]:
+    """CREATE TABLE statements of the five star tables in ``database``, kept in folders of ``location`` if one is given.
 
     Limited text columns are declared ``VARCHAR(n)`` as in the warehouse
     schema, so a catalog write of a longer value fails; measures default to 0 and the
@@ -53,7 +53,8 @@ def star_ddl(database: str) -> list[str]:
             t = f"VARCHAR({limits[f.name]})" if f.name in limits else f.dataType.simpleString().upper()
             default = f" DEFAULT {_DEFAULTS[f.name]}" if f.name in _DEFAULTS else ""
             cols.append(f"`{f.name}` {t}{default}")
-        statements.append(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({', '.join(cols)}) USING parquet")
+        place = f" LOCATION '{location}/{name}'" if location else ""
+        statements.append(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({', '.join(cols)}) USING parquet{place}")
     return statements
 
 
@@ -124,6 +125,31 @@ class LoadResult:
         return not self.violations
 
 
+def _new_run(root: str) -> tuple[str, str]:
+    """A new run folder under ``root`` and the time it was named for."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}", stamp
+
+
+def _publish(spark: SparkSession, runs: list[str], stamp: str) -> None:
+    marker = spark.createDataFrame([(runs, stamp)], "runs array<string>, published_at string")
+    marker.coalesce(1).write.json(f"{runs[-1]}/{MARKER}")
+
+
+def start_star(spark: SparkSession, root: str, database: str) -> None:
+    """Create the five star tables in ``database`` and publish them, still empty, as the star under ``root``.
+
+    Loads add to that star.  So does a row inserted into one of the tables, with
+    the schema's defaults for what it leaves out.
+    """
+    run, stamp = _new_run(root)
+    for name, schema in STAR_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{run}/{name}")
+    for statement in star_ddl(database, run):
+        spark.sql(statement)
+    _publish(spark, [run], stamp)
+
+
 def write_checked_star(star: Star, root: str, onto: Sequence[str] = (), replaced: DataFrame | None = None) -> LoadResult:
     """Write a star under a new run folder of ``root``, check it, publish if clean.
 
@@ -135,9 +161,7 @@ def write_checked_star(star: Star, root: str, onto: Sequence[str] = (), replaced
     the previous star, and the refusal is logged.
     """
     spark = star.ft_sinistros.sparkSession
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    root = root.rstrip("/")
-    run = f"{root}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    run, stamp = _new_run(root)
     if replaced is not None:
         run += REPLACING
         replaced.select("sk_sinistro").write.parquet(f"{run}/{REPLACED}")
@@ -149,8 +173,7 @@ def write_checked_star(star: Star, root: str, onto: Sequence[str] = (), replaced
     if violations:
         log.warning("star in %s not published; constraint violations: %s", run, violations)
     else:
-        marker = spark.createDataFrame([([*onto, run], stamp)], "runs array<string>, published_at string")
-        marker.coalesce(1).write.json(f"{run}/{MARKER}")
+        _publish(spark, [*onto, run], stamp)
     return LoadResult([*onto, run], whole, violations)
 
 
