@@ -18,6 +18,7 @@ from roadstar.functions.measures import (
     period_label,
     rounded_ratio,
     sum_or_zero,
+    whole_metres,
 )
 from roadstar.functions.text import (
     MISSING_TOKENS,
@@ -39,5 +40,5 @@ __all__ = [
     "highway_label", "highway_number", "in_windows", "is_decimal_text",
     "is_missing_token", "iso_weekday", "km_text", "member_key", "null_if_missing",
     "parse_date", "parse_decimal_comma", "parse_integer", "percent", "period_label",
-    "rounded_ratio", "state_kept", "state_matches", "sum_or_zero", "window_days",
+    "rounded_ratio", "state_kept", "state_matches", "sum_or_zero", "whole_metres", "window_days",
 ]

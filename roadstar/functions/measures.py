@@ -28,6 +28,11 @@ def percent(num: Column | str, den: Column | str) -> Column:
     return rounded_ratio(_col(num).cast("double") * F.lit(100.0), den)
 
 
+def whole_metres(km: Column | str) -> Column:
+    """Kilometres as whole metres, halves away from zero."""
+    return F.round(_col(km).cast("decimal(30,12)") * 1000).cast("long")
+
+
 def period_label(flag: Column | str, label: str = CARNIVAL_LABEL) -> Column:
     """``label`` for a true flag; ``Resto do Ano`` for false or NULL."""
     return F.when(_col(flag), F.lit(label)).otherwise(F.lit(REST_LABEL))

@@ -38,12 +38,15 @@ from roadstar.operators.dimensions import (
 )
 from roadstar.operators.drift import yearly_format_drift as format_drift
 from roadstar.operators.followers import secondary_accidents as followers
+from roadstar.operators.forecast import monthly_forecast
 from roadstar.operators.history import accident_versions, published_figures
 from roadstar.operators.holidays import holiday_days, holidays_by_date
 from roadstar.operators.locations import DETAILS, detailed_locations
 from roadstar.operators.placebo import placebo_test
+from roadstar.operators.posts import rescue_posts as placed_posts
 from roadstar.operators.spellings import chosen_spellings, unify_spellings as unified
 from roadstar.operators.star import Star, build_partial_star, build_star
+from roadstar.operators.traits import CIRCUMSTANCES, deadly_combinations as combinations, fatal_risk
 from roadstar.operators.upserts import LANDING_ORDER, merge_latest
 from roadstar.plans import raw_loads, reports, warehouse
 from roadstar.schemas import DIMENSION_TABLES, FILE_STAGING_SCHEMA, STAR_KEYS
@@ -241,11 +244,38 @@ def figures_as_published(spark: SparkSession, folder: str) -> DataFrame:
     return published_figures(accident_history(spark, folder))
 
 
+def latest_accidents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``columns`` of each accident's latest version, with its id, written and read back."""
+    path = f"{new_run_dir(spark, 'latest')}/accidents"
+    merge_latest(None, staged(spark, folder, keep=LANDING_ORDER).select("id", *columns, *LANDING_ORDER)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def secondary_accidents(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents that soon followed another one close by, from each accident's latest version."""
-    path = f"{new_run_dir(spark, 'latest')}/accidents"
-    merge_latest(None, staged(spark, folder, keep=LANDING_ORDER).select("id", "data_completa", "horario", "br", "km", *LANDING_ORDER)).write.parquet(path)
-    return followers(spark.read.parquet(path))
+    return followers(latest_accidents(spark, folder, "data_completa", "horario", "br", "km"))
+
+
+def rescue_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty rescue posts that reach the most accidents with dead or badly injured people."""
+    accidents = latest_accidents(spark, folder, "br", "km", "mortos", "feridos_graves")
+    return placed_posts(accidents.where("mortos > 0 OR feridos_graves > 0"))
+
+
+def deadly_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of circumstances and accident type that are deadlier than their parts."""
+    accidents = latest_accidents(spark, folder, *CIRCUMSTANCES, "tipo_acidente", "mortos")
+    return combinations(accidents, new_run_dir(spark, "combinations"))
+
+
+def monthly_accident_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents to expect on each highway in the coming twelve months."""
+    return monthly_forecast(latest_accidents(spark, folder, "br", "data_completa"), new_run_dir(spark, "forecast"))
+
+
+def fatal_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accident's chance of a death by its circumstances, learned from all but the last two years."""
+    return fatal_risk(latest_accidents(spark, folder, *CIRCUMSTANCES, "br", "horario", "data_completa", "ano", "mortos"))
 
 
 def carnival_placebo_test(spark: SparkSession, folder: str) -> DataFrame:
