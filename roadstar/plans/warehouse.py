@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -150,13 +150,15 @@ def start_star(spark: SparkSession, root: str, database: str) -> None:
     _publish(spark, [run], stamp)
 
 
-def write_checked_star(star: Star, root: str, onto: Sequence[str] = (), replaced: DataFrame | None = None) -> LoadResult:
+def write_checked_star(star: Star, root: str, onto: Sequence[str] = (), replaced: DataFrame | None = None,
+                       beside: Mapping[str, DataFrame] | None = None) -> LoadResult:
     """Write a star under a new run folder of ``root``, check it, publish if clean.
 
     ``onto`` lists the run folders of an existing star to add to: only what it
     lacks is written, and only that and the members are checked.  ``star`` must
     use this library's surrogate keys.  ``replaced`` holds the ``sk_sinistro``
-    of facts of ``onto`` that no longer count.  The marker that publishes the runs is
+    of facts of ``onto`` that no longer count.  ``beside`` holds further tables to
+    keep in the run folder, by name; they are published with the star.  The marker that publishes the runs is
     written last and only when no rule has a violation; otherwise readers keep
     the previous star, and the refusal is logged.
     """
@@ -165,6 +167,8 @@ def write_checked_star(star: Star, root: str, onto: Sequence[str] = (), replaced
     if replaced is not None:
         run += REPLACING
         replaced.select("sk_sinistro").write.parquet(f"{run}/{REPLACED}")
+    for name, table in (beside or {}).items():
+        table.write.parquet(f"{run}/{name}")
     written = write_star(new_rows(star, onto) if onto else star, run)
     whole = read_star(spark, *onto, run)
     checked = Star(**whole.dimensions, ft_sinistros=written.ft_sinistros)

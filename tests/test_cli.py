@@ -46,3 +46,20 @@ def test_loads_and_reports(spark, tmp_path, capsys):
     assert pq.read_table(str(tmp_path / "top")).to_pylist()[0] == {"br": "BR-116", "qtd_acidentes": 2, "total_mortos": 3}
     with pytest.raises(SystemExit):
         main(["report", "no_such_report", root])
+
+
+def test_follows_a_download(spark, tmp_path, capsys):
+    # Made-up accident files; the second download revises one of them.
+    head, kept = "id;data_inversa;horario;uf;br;km;municipio;causa_acidente;mortos", "1;13/02/2015;09:00:00;BA;116;1,5;X;Sono;1"
+    downloads = {"first": {"a.csv": [head, kept, "2;01/03/2016;19:00:00;BA;101;2;Y;Chuva;0"], "b.csv": [head, kept]},
+                 "second": {"a.csv": [head, kept, "2;01/03/2016;19:00:00;BA;101;2;Y;Chuva;1"], "b.csv": [head, kept]}}
+    root = str(tmp_path / "warehouse")
+    for name, files in downloads.items():
+        folder = tmp_path / name / "dados"
+        folder.mkdir(parents=True)
+        for file, lines in files.items():
+            (folder / file).write_text("\n".join(lines) + "\n")
+        assert main(["sync", str(folder), root]) == 0
+    assert capsys.readouterr().out.splitlines()[-2:] == ["a.csv\tchanged\t2\t2\t1\t1", "b.csv\tunchanged\t1\t1\t0\t0"]
+    assert main(["report", "top_highways", root]) == 0
+    assert capsys.readouterr().out.splitlines()[1:] == ["BR-116\t2\t2", "BR-101\t1\t1"]
