@@ -40,10 +40,11 @@ def foreign_key_violations(fact: DataFrame, dim: DataFrame, key: str) -> DataFra
     """Fact rows whose non-null key is missing from the dimension.
 
     The fact is first reduced to one row per key value, so the anti-join
-    moves members, not facts.
+    moves members, not facts.  It is a merge join: random keys hardly compress,
+    so a dimension takes many times its estimated size in memory and must not be broadcast.
     """
     per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    orphans = per_key.join(dim.select(key), key, "left_anti")
+    orphans = per_key.join(dim.select(key).hint("merge"), key, "left_anti")
     return _rule_rows("ft_sinistros", {f"fk:{key}": F.sum("_c")}, orphans)
 
 

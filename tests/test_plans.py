@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparing import data_dir
+from roadstar.operators.constraints import check_constraints
 from roadstar.plans import jobs
 
 
@@ -41,3 +42,8 @@ def test_reports_aggregate_before_the_join(spark, folder):
     join_at = text.find("Join")
     assert join_at > 0
     assert "Aggregate [sk_causa" in text[join_at:]
+
+
+def test_constraint_check_broadcasts_no_dimension(spark, folder):
+    star = jobs.written_star(spark, folder)
+    assert "Broadcast" not in plan_text(check_constraints(star))
