@@ -97,13 +97,17 @@ def read_star(spark: SparkSession, *folders: str) -> Star:
 
 
 def new_rows(star: Star, folders: Sequence[str]) -> Star:
-    """What ``star`` adds to that of ``folders``: members it lacks (NULL equal to NULL) and all facts, numbered above all there."""
+    """What ``star`` adds to that of ``folders``: members it lacks (NULL equal to NULL) and all facts, numbered above all there.
+
+    Members are compared by a merge join: their files are many times smaller than the
+    members in memory, so Spark would broadcast more than the driver can hold.
+    """
     spark = star.ft_sinistros.sparkSession
     existing = read_star(spark, *folders)
     added = {}
     for table, members in star.dimensions.items():
         names = DIMENSIONS[table].attribute_names
-        known = existing.dimensions[table].select(*(F.col(n).alias(f"_{n}") for n in names))
+        known = existing.dimensions[table].select(*(F.col(n).alias(f"_{n}") for n in names)).hint("merge")
         renamed = members.select("*", *(F.col(n).alias(f"_{n}") for n in names))
         added[table] = renamed.join(known, null_safe_condition(renamed, known, [f"_{n}" for n in names]), "left_anti").select(*members.columns)
     # The keys of replaced facts are not given out again.

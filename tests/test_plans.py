@@ -6,7 +6,8 @@ import pytest
 
 from comparing import data_dir
 from roadstar.operators.constraints import check_constraints
-from roadstar.plans import jobs
+from roadstar.plans import jobs, warehouse
+from roadstar.sources.tables import new_run_dir
 
 
 def plan_text(df) -> str:
@@ -47,3 +48,10 @@ def test_reports_aggregate_before_the_join(spark, folder):
 def test_constraint_check_broadcasts_no_dimension(spark, folder):
     star = jobs.written_star(spark, folder)
     assert "Broadcast" not in plan_text(check_constraints(star))
+
+
+def test_adding_to_a_star_broadcasts_no_members(spark, folder):
+    star, place = jobs.star(spark, folder), new_run_dir(spark, "star")
+    warehouse.write_star(star, place)
+    for members in warehouse.new_rows(star, [place]).dimensions.values():
+        assert "Broadcast" not in plan_text(members)
