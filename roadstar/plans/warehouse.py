@@ -216,6 +216,15 @@ def add_to_warehouse(staged: DataFrame, root: str) -> Star:
     return result.star
 
 
+def rows_of(df: DataFrame, c: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``c`` is in the only column of ``ids``, NULL equal to NULL, however many ids there are.
+
+    A merge join, as ids take many times the size of their file once they are broadcast.
+    """
+    ids = ids.toDF("_changed").hint("merge")
+    return df.join(ids, F.col(c).eqNullSafe(F.col("_changed")), "left_semi")
+
+
 def correct_star(rows: DataFrame, root: str, onto: Sequence[str], work_dir: str) -> tuple[LoadResult, DataFrame]:
     """Bring accidents that landed again, or for the first time, into the star of the run folders ``onto``.
 
@@ -236,15 +245,14 @@ def correct_star(rows: DataFrame, root: str, onto: Sequence[str], work_dir: str)
     values = [c for c in FACT_COLUMNS if c not in ("sk_sinistro", "id_original")]
     fresh = built.ft_sinistros.select(F.col("id_original").alias("_id"), F.struct(*values).alias("_fresh"))
     old = read_star(spark, *onto).ft_sinistros.select("sk_sinistro", "id_original", F.struct(*values).alias("_old"))
-    touched = written(fresh.join(old, F.col("_id").eqNullSafe(F.col("id_original")), "left").select(
+    touched = written(fresh.join(old.hint("merge"), F.col("_id").eqNullSafe(F.col("id_original")), "left").select(
         "_id", "sk_sinistro", F.col("_old").eqNullSafe(F.col("_fresh")).alias("same")
     ), "touched")
     change = F.when(F.count("sk_sinistro") == 0, "new").when((F.count("sk_sinistro") == 1) & F.bool_and("same"), "unchanged")
     changes = written(touched.groupBy("_id").agg(change.otherwise("corrected").alias("change")), "changes")
 
     def of(kinds: Sequence[str], df: DataFrame, c: str) -> DataFrame:
-        ids = changes.where(F.col("change").isin(*kinds)).select(F.col("_id").alias("_changed"))
-        return df.join(ids, F.col(c).eqNullSafe(F.col("_changed")), "left_semi")
+        return rows_of(df, c, changes.where(F.col("change").isin(*kinds)).select("_id"))
 
     facts = of(("new", "corrected"), built.ft_sinistros, "id_original")
     result = write_checked_star(Star(**built.dimensions, ft_sinistros=facts), root, onto, of(("corrected",), touched, "_id"))

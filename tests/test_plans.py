@@ -55,3 +55,10 @@ def test_adding_to_a_star_broadcasts_no_members(spark, folder):
     warehouse.write_star(star, place)
     for members in warehouse.new_rows(star, [place]).dimensions.values():
         assert "Broadcast" not in plan_text(members)
+
+
+def test_choosing_rows_by_id_broadcasts_no_ids(spark):
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "id long, v string")
+    found = warehouse.rows_of(rows, "id", spark.createDataFrame([(1,), (None,), (4,)], "i long"))
+    assert "Broadcast" not in plan_text(found)
+    assert {r.v for r in found.collect()} == {"a", "b"}
