@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstar.functions import (
     canonical_time,
+    encode_attributes,
     highway_number,
     is_decimal_text,
     is_missing_token,
@@ -78,19 +79,22 @@ def resent_accident_ids(raw: DataFrame) -> DataFrame:
     """Ids found on more than one distinct line, with lines, files and versions.
 
     A version is a distinct combination of the 29 columns after ``id``, NULL
-    equal to NULL (compared as one struct).  Repeated copies of a line are
+    equal to NULL.  Versions are told apart by their SHA-256 digests, so 32
+    bytes travel for each line instead of all its texts.  Repeated copies of a line are
     collapsed first, by a partial aggregation, so each distinct line is
-    counted once.
+    counted once.  Lines of ids sent only once are left out before distinct
+    values are counted, which copies every row for each such count.
     """
     raw = with_all_raw_columns(raw)
-    version = F.struct(*[F.col(c) for c in RAW_COLUMNS[1:]])
-    lines = raw.groupBy("id", "source_file", "line_no").agg(F.first(version).alias("_v"))
-    per_id = lines.groupBy("id").agg(
+    version = F.unhex(F.sha2(encode_attributes(*RAW_COLUMNS[1:]), 256))
+    lines = raw.select("id", "source_file", "line_no", version.alias("_v")).groupBy("id", "source_file", "line_no").agg(F.min("_v").alias("_v"))
+    resent = lines.withColumn("_lines", F.count(F.lit(1)).over(Window.partitionBy("id"))).where("_lines > 1")
+    per_id = resent.groupBy("id").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.count_distinct("source_file").cast("long").alias("files"),
         F.count_distinct("_v").cast("long").alias("versions"),
     )
-    return per_id.where(F.col("lines") > 1)
+    return per_id
 
 
 def file_year(source_file: Column) -> Column:

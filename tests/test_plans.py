@@ -62,3 +62,8 @@ def test_choosing_rows_by_id_broadcasts_no_ids(spark):
     found = warehouse.rows_of(rows, "id", spark.createDataFrame([(1,), (None,), (4,)], "i long"))
     assert "Broadcast" not in plan_text(found)
     assert {r.v for r in found.collect()} == {"a", "b"}
+
+
+def test_resent_ids_shuffle_digests_instead_of_texts(spark, folder):
+    plan = plan_text(jobs.resent_accident_ids(spark, folder))
+    assert "sha2(" in plan and "struct(" not in plan
