@@ -1,7 +1,7 @@
 """Streaming jobs over accident record files as they land in a folder.
 
 Each job reads the landing folder as a file stream (oldest files first, a
-bounded number per micro-batch), applies the same cleaning rules as the batch
+bounded amount per micro-batch), applies the same cleaning rules as the batch
 load and keeps its progress in a checkpoint folder, so a stopped job resumes
 from the last committed micro-batch: no file is lost or counted twice.  Jobs
 run with an ``availableNow`` trigger (process what has landed, then stop) or
@@ -20,13 +20,17 @@ from roadstar.schemas import RECORD_SCHEMA
 from roadstar.sources.staging import conform_staging
 
 
-def record_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
-    """Landed accident record files (Parquet) as a stream, oldest first."""
-    return (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+#: Bytes of the files in a micro-batch, enough to keep many cores busy however small each file is.
+BATCH_SIZE = 4 << 30
+
+
+def record_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed accident record files (Parquet) as a stream, oldest first.
+
+    A micro-batch takes files of ``BATCH_SIZE`` together, or ``files_per_batch`` files if given.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(RECORD_SCHEMA).option(*limit).parquet(landing)
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -37,7 +41,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_staging_stream(
     spark: SparkSession, landing: str, staging_path: str, checkpoint: str,
-    files_per_batch: int = 4, available_now: bool = True, interval: str | None = None,
+    files_per_batch: int | None = None, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
     """Append cleaned rows of newly landed files to staging, partitioned by year.
 
@@ -91,7 +95,7 @@ def current_counts(spark: SparkSession, updates_path: str, keys: list[str]) -> D
 
 
 def daily_count_rows(spark: SparkSession, landing: str, cutoff_days: int | None = None,
-                     files_per_batch: int = 4) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Staged rows of the stream; with a cutoff, rows landing too late are dropped.
 
     A row is too late when its file landed more than ``cutoff_days`` days
@@ -106,7 +110,7 @@ def daily_count_rows(spark: SparkSession, landing: str, cutoff_days: int | None
     return rows
 
 
-def carnival_rows(spark: SparkSession, landing: str, uf: str = "BA", files_per_batch: int = 4) -> DataFrame:
+def carnival_rows(spark: SparkSession, landing: str, uf: str = "BA", files_per_batch: int | None = None) -> DataFrame:
     """Raw rows of state ``uf`` dated inside a Carnival window, with their year."""
     stream = record_stream(spark, landing, files_per_batch)
     d = parse_date(null_if_missing(F.col("data_inversa")))
