@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from comparing import data_dir
 from roadstar.functions import CARNIVAL_WINDOWS, MISSING_TOKENS, canonical_time, highway_number
 from roadstar.operators.dimensions import dim_location
-from roadstar.operators.followers import secondary_accidents
+from roadstar.operators.followers import searched_cells, secondary_accidents
 from roadstar.operators.locations import DETAILS
 from roadstar.operators.placebo import placebo_test
 from roadstar.operators.spellings import COLUMNS, chosen_spellings, unify_spellings
@@ -155,6 +155,11 @@ def test_secondary_accidents_in_a_crowded_place(spark):
     assert len(got) > 300 and got == plain_followers(rows)
 
 
+def test_few_cells_are_searched_for_each_accident(spark):
+    spots = spark.range(2000).selectExpr("116 AS br", "id * 997 AS s", "id * 613 % 90000 AS m")
+    assert searched_cells(spots, 7200, 2000).count() < 2.5 * 2000
+
+
 def test_placebo_windows(spark, folder, landed):
     counts = Counter(r.data_completa for r in landed)
     expected = {}
