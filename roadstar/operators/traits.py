@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +32,67 @@ def traits(*columns: str) -> Column:
     return F.array_distinct(F.array_compact(F.concat(*map(of, columns))))
 
 
-def _itemsets(rows: DataFrame, share: float, name: str) -> DataFrame:
-    # A hair below the share, as the product with the row count may be rounded up past a whole number.
-    model = FPGrowth(itemsCol="traits", minSupport=share * (1 - 1e-9)).fit(rows)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias(name))
+def _packed(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Blocks of rows as bits: for each trait in ``names`` which rows have it, and at last which are fatal."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.zeros((len(names) + 1, -(-len(batch) // 64) * 64), bool)
+            trait = pa.compute.index_in(batch["traits"].flatten(), pa.array(names, pa.string()))
+            row = pa.compute.list_parent_indices(batch["traits"]).filter(trait.is_valid())
+            bits[trait.drop_null().to_numpy(), row.to_numpy()] = True
+            bits[-1, :len(batch)] = batch["fatal"].to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits, axis=1).tobytes()])], names=["bits"])
+
+    return rows.mapInArrow(pack, "bits binary")
+
+
+def _counted(packed: DataFrame, n_names: int, sets: np.ndarray) -> np.ndarray:
+    """Of each row of trait numbers in ``sets``: how many accidents have all of them, and how many fatal ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, len(sets)), np.int64)
+        for batch in batches:
+            for block in batch["bits"]:
+                bits = np.frombuffer(block.as_py(), np.uint64).reshape(n_names + 1, -1)
+                for at in range(0, len(sets), 1024):
+                    some = sets[at:at + 1024]
+                    have = bits[some[:, 0]]
+                    for trait in some.T[1:]:
+                        have &= bits[trait]
+                    found[0, at:at + 1024] += np.bitwise_count(have).sum(1, np.int64)
+                    found[1, at:at + 1024] += np.bitwise_count(have & bits[-1]).sum(1, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sets))), *map(pa.array, found)], names=["i", "n", "f"])
+
+    summed = packed.mapInArrow(count, "i long, n long, f long").groupBy("i").agg(F.sum("n").alias("n"), F.sum("f").alias("f"))
+    counts = np.zeros((len(sets), 2), np.int64)
+    for r in summed.collect():
+        counts[r.i] = r.n, r.f
+    return counts
+
+
+def frequent_sets(rows: DataFrame, least: float, work_dir: str) -> list[tuple[list[str], int, int]]:
+    """(traits, accidents, fatal ones) of every set of traits that ``least`` accidents have.
+
+    Sets grow by one trait at a time, and only from sets that are frequent themselves.
+    An accident has few traits, so there are few frequent sets however many accidents there are.
+    """
+    each = rows.select(F.explode("traits").alias("trait")).groupBy("trait").agg(F.count(F.lit(1)).alias("n"))
+    names = sorted(r.trait for r in each.where(F.col("n") >= least).collect())
+    _packed(rows, names).write.parquet(f"{work_dir}/bits")
+    packed = rows.sparkSession.read.parquet(f"{work_dir}/bits")
+    found: list[tuple[list[str], int, int]] = []
+    sets = [(i,) for i in range(len(names))]
+    while sets:
+        counted = zip(sets, _counted(packed, len(names), np.array(sets)).tolist())
+        frequent = {s: c for s, c in counted if c[0] >= least}
+        found += [([names[i] for i in s], *c) for s, c in frequent.items()]
+        longer: dict[tuple, list[int]] = {}
+        for s in sorted(frequent):
+            longer.setdefault(s[:-1], []).append(s[-1])
+        grown = (start + pair for start, ends in longer.items() for pair in combinations(ends, 2))
+        sets = [s for s in grown if all(s[:i] + s[i + 1:] in frequent for i in range(len(s) - 2))]
+    return found
 
 
 def deadly_combinations(accidents: DataFrame, work_dir: str, min_share: float = MIN_SHARE) -> DataFrame:
@@ -39,25 +100,17 @@ def deadly_combinations(accidents: DataFrame, work_dir: str, min_share: float =
 
     ``accidents`` has the trait columns and ``mortos``, one row per accident.
     Only combinations that ``min_share`` of all accidents have are looked at.
-    Each of them is as frequent among the fatal accidents or among the others, as it
-    can't be rarer in both.  So frequent sets are mined in all accidents and in either
-    part, and the fatal ones follow from the part that has the set.  ``work_dir``
-    is an unused folder on shared storage.
+    ``work_dir`` is an unused folder on shared storage.
     """
     spark = accidents.sparkSession
     fatal = F.coalesce(F.col("mortos") > 0, F.lit(False)).alias("fatal")
     accidents.select(traits(*CIRCUMSTANCES, "tipo_acidente").alias("traits"), fatal).write.parquet(f"{work_dir}/traits")
     rows = spark.read.parquet(f"{work_dir}/traits")
     total, deaths = rows.agg(F.count(F.lit(1)), F.count_if("fatal")).first()
-    everything = spark.createDataFrame([([], total, deaths)], "items array<string>, n long, f long")
-    if 0 < deaths < total:
-        found = _itemsets(rows, min_share, "n")
-        for part, name in (("fatal", "f"), ("NOT fatal", "others")):
-            found = found.join(_itemsets(rows.where(part), min_share, name), "items", "left")
-        everything = everything.unionByName(found.select("items", "n", F.coalesce("f", F.col("n") - F.col("others")).alias("f")))
-    everything.write.parquet(f"{work_dir}/sets")
-    sets = spark.read.parquet(f"{work_dir}/sets")
-    frequent = sets.where((F.size("items") > 0) & (F.col("n") >= F.lit(min_share) * F.lit(total) * (1 - 1e-12)))
+    # A hair below the share, as the product with the row count may be rounded up past a whole number.
+    found = frequent_sets(rows, max(1, min_share * total * (1 - 1e-12)), work_dir) if 0 < deaths < total else []
+    sets = spark.createDataFrame([([], total, deaths), *found], "items array<string>, n long, f long")
+    frequent = sets.where(F.size("items") > 0)
     without_one = frequent.select("*", F.explode("items").alias("left_out")).select(
         F.col("items").alias("whole"), F.col("n").alias("a"), F.col("f").alias("b"), F.array_remove("items", F.col("left_out")).alias("items")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadstar.functions import highway_number, whole_metres
 from roadstar.operators.forecast import monthly_forecast
 from roadstar.operators.posts import rescue_posts
-from roadstar.operators.traits import CIRCUMSTANCES, deadly_combinations, fatal_risk
+from roadstar.operators.traits import CIRCUMSTANCES, deadly_combinations, fatal_risk, frequent_sets
 from roadstar.plans import jobs
 from roadstar.sources.tables import new_run_dir
 
@@ -89,6 +89,22 @@ def test_deadly_combinations(spark):
         assert deadly_combinations(few, new_run_dir(spark, "combinations-test")).count() == 0
 
 
+def test_frequent_sets_are_counted_over_many_blocks(spark):
+    """More traits than a machine word has bits, and blocks of accidents that fill no whole word."""
+    rng = random.Random(5)
+    made = [(sorted({f"t{min(rng.randrange(90), rng.randrange(90))}" for _ in range(5)}), rng.random() < 0.3) for _ in range(3000)]
+    seen, fatal = Counter(), Counter()
+    for found, died in made:
+        for some in itertools.chain.from_iterable(itertools.combinations(found, n) for n in range(1, 6)):
+            seen[some] += 1
+            fatal[some] += died
+    rows = spark.createDataFrame(made, "traits array<string>, fatal boolean").repartition(7)
+    got = frequent_sets(rows, 4, new_run_dir(spark, "sets-test"))
+    expected = {some: (n, fatal[some]) for some, n in seen.items() if n >= 4}
+    assert {tuple(some): (n, f) for some, n, f in got} == expected and len(got) == len(expected)
+    assert max(map(len, expected)) > 2 and sum(len(some) == 1 for some in expected) > 64
+
+
 def test_deadly_combinations_of_latest_accidents(spark):
     path = f"{data_dir()}/odd"
     rows = jobs.upsert_staging_latest(spark, path).select(*CIRCUMSTANCES, "tipo_acidente", "mortos").collect()
