@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from comparing import data_dir
@@ -50,6 +52,13 @@ def test_constraint_check_broadcasts_no_dimension(spark, folder):
     assert "Broadcast" not in plan_text(check_constraints(star))
 
 
+def test_staging_code_is_short_enough_to_be_compiled(spark, folder, capsys):
+    """The JVM only interprets methods of more than 8000 bytes."""
+    jobs.staged(spark, folder).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_adding_to_a_star_broadcasts_no_members(spark, folder):
     star, place = jobs.star(spark, folder), new_run_dir(spark, "star")
     warehouse.write_star(star, place)
