@@ -30,13 +30,15 @@ def chosen_spellings(star: Star) -> DataFrame:
 
     The spelling with the most facts is chosen, the first in code-point order
     among equals.  Facts are counted per member before they meet the members.
+    Members are joined by merge joins here and in :func:`unify_spellings`: keys hardly
+    compress, so a broadcast copy takes many times its estimated size on the driver.
     """
     found = []
     for table, columns in COLUMNS.items():
         key = DIMENSIONS[table].key
         facts = star.ft_sinistros.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         values = F.explode(F.array(*(F.struct(F.lit(c).alias("coluna"), F.col(c).alias("grafia")) for c in columns)))
-        members = star.dimensions[table].join(facts, key, "left").select("n", values.alias("v"))
+        members = star.dimensions[table].join(facts.hint("merge"), key, "left").select("n", values.alias("v"))
         found.append(members.where("v.grafia IS NOT NULL").groupBy("v.coluna", "v.grafia").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")))
     counted = reduce(DataFrame.unionByName, found).withColumn("common", spelling_key("grafia"))
     best = counted.groupBy("coluna", "common").agg(F.min(F.struct(-F.col("n"), "grafia"))["grafia"].alias("grafia_unificada"))
@@ -61,5 +63,5 @@ def unify_spellings(star: Star, spellings: DataFrame) -> Star:
         names = [c for c in members.columns if c not in ("_old", key)]
         dimensions[table] = conform(members.groupBy(key).agg(F.min_by(F.struct(*names), "_old").alias("_m")).select(key, "_m.*"), table)
         moved = members.where(F.col("_old") != F.col(key)).select("_old", F.col(key).alias("_new"))
-        facts = facts.join(moved, F.col(key) == F.col("_old"), "left").withColumn(key, F.coalesce("_new", key)).drop("_old", "_new")
+        facts = facts.join(moved.hint("merge"), F.col(key) == F.col("_old"), "left").withColumn(key, F.coalesce("_new", key)).drop("_old", "_new")
     return Star(**dimensions, ft_sinistros=facts.select(*star.ft_sinistros.columns))

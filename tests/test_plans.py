@@ -8,6 +8,7 @@ import pytest
 
 from comparing import data_dir
 from roadstar.operators.constraints import check_constraints
+from roadstar.operators.spellings import unify_spellings
 from roadstar.plans import jobs, warehouse
 from roadstar.sources.tables import new_run_dir
 
@@ -52,6 +53,15 @@ def test_constraint_check_broadcasts_no_dimension(spark, folder):
     assert "Broadcast" not in plan_text(check_constraints(star))
 
 
+def test_unifying_spellings_broadcasts_no_members(spark, folder):
+    star = jobs.written_star(spark, folder)
+    changed = spark.createDataFrame([], "coluna string, grafia string, grafia_unificada string")
+    facts = unify_spellings(star, changed).ft_sinistros
+    plan = facts._jdf.queryExecution().sparkPlan().toString()
+    to_members = [line for line in plan.splitlines() if "Join [sk_" in line]
+    assert len(to_members) == 4 and all("SortMergeJoin" in line for line in to_members)
+
+
 def test_staging_code_is_short_enough_to_be_compiled(spark, folder, capsys):
     """The JVM only interprets methods of more than 8000 bytes."""
     jobs.staged(spark, folder).explain("codegen")
