@@ -12,6 +12,9 @@ a load keyed this way inflates the counts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,26 +79,27 @@ def partial_members(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _partial_key(table: str, attributes: list[Column]) -> Column:
+    """The attributes that partial keys compare as one hash; NULL, which equals nothing, if one of them is NULL."""
+    spec = DIMENSIONS[table]
+    derived = dict(zip(spec.attribute_names, attributes))
+    compared = [derived[n] for n in spec.partial]
+    return F.when(reduce(and_, (c.isNotNull() for c in compared)), member_key(*compared)).alias(f"_{table}")
+
+
 def build_partial_fact(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Facts joined on partial keys with plain equality.
 
     Each staged row pairs with every member that equals it on the partial
     columns (time: date and canonical time; location: highway number, km text
     and municipality; conditions: four of six attributes; cause: all three).
+    Rows travel with a hash of these columns instead of their texts.  Times and
+    locations are as many as rows, so neither side of their joins is broadcast.
     The conditions join, which multiplies rows, runs last.
     """
-    rows = staged
+    rows = staged.select(*(_partial_key(t, spec.attributes()) for t, spec in DIMENSIONS.items()), *_measures())
     for table in ["dm_tempo", "dm_local", "dm_causa", "dm_condicoes"]:
         spec = DIMENSIONS[table]
-        derived = dict(zip(spec.attribute_names, spec.attributes()))
-        lhs = rows.select("*", *[derived[n].alias(f"_p_{n}") for n in spec.partial])
-        dim = dims[table].select(spec.key, *[F.col(n).alias(f"_d_{n}") for n in spec.partial])
-        cond = None
-        for n in spec.partial:
-            c = lhs[f"_p_{n}"] == dim[f"_d_{n}"]
-            cond = c if cond is None else cond & c
-        rows = lhs.join(dim, cond, "inner").drop(
-            *[f"_p_{n}" for n in spec.partial], *[f"_d_{n}" for n in spec.partial]
-        )
-    out = rows.select(*[DIMENSIONS[t].key for t in DIMENSION_TABLES], *_measures())
-    return out.select(fact_row_key().alias("sk_sinistro"), *FACT_COLUMNS[1:])
+        members = dims[table].select(spec.key, _partial_key(table, [F.col(n) for n in spec.attribute_names]))
+        rows = rows.join(members.hint("merge") if table in ("dm_tempo", "dm_local") else members, f"_{table}").drop(f"_{table}")
+    return rows.select(fact_row_key().alias("sk_sinistro"), *FACT_COLUMNS[1:])

@@ -62,6 +62,12 @@ def test_unifying_spellings_broadcasts_no_members(spark, folder):
     assert len(to_members) == 4 and all("SortMergeJoin" in line for line in to_members)
 
 
+def test_partial_keys_shuffle_no_texts(spark, folder):
+    plan = jobs.load_star_partial_keys(spark, folder)._jdf.queryExecution().optimizedPlan()
+    joins = [line for line in plan.toString().splitlines() if "Join Inner" in line]
+    assert len(joins) == 4 and all("municipio" not in line and "causa" not in line.replace("dm_causa", "") for line in joins)
+
+
 def test_staging_code_is_short_enough_to_be_compiled(spark, folder, capsys):
     """The JVM only interprets methods of more than 8000 bytes."""
     jobs.staged(spark, folder).explain("codegen")
