@@ -7,9 +7,10 @@ counting windows counts all phrases at once.
 Tasks count windows in a HAT-trie: a shallow trie over word ids whose leaves
 are hash tables, which burst into tables one word deeper when they grow too
 large.  When a task holds too many windows, whole subtrees leave it as sorted
-runs.  Spark deals the runs by ranges of windows, so that a frequent first word,
-or a frequent phrase, is spread over as many tasks as it needs, and each range
-is merged in order.
+runs.  A run is dealt into parts by the first two words of its windows, and by
+the third too if both are very frequent, so no part grows with a frequent word.
+What a run holds of a part travels as one row of packed ids, and Spark gathers
+each part in one place, where its windows are merged in order.
 
 Only words that are frequent enough to be in a reported phrase take part.
 They have numeric ids, small ones for the most frequent, which take less room;
@@ -21,7 +22,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,12 @@ LONGEST = 5
 GAPS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Windows in a hash table before it bursts, and in all tables of a task before subtrees leave it.
 TABLE_WINDOWS, TASK_WINDOWS = 1 << 15, 1 << 20
+#: Words a part of all windows stands for, and the fewest parts.
+PART_WORDS, LEAST_PARTS = 1 << 22, 256
+#: Phrases of two words with ids below this are spread over the parts.
+COMMON = 64
 KEY = ["k1", "k2", "k3"]
-#: Runs keep the count in the half of the third column that holds no id, which spares a column on disk.
+#: Runs keep the count in the half of the third column that holds no id.
 _RUN = pa.schema([(k, pa.int64()) for k in KEY])
 _COUNTED = pa.schema([*_RUN, ("n", pa.int64())])
 
@@ -114,6 +120,37 @@ def _run(windows: bytes, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(k[order]) for k in keys], schema=_RUN)
 
 
+def pack(columns: np.ndarray) -> bytes:
+    """Rows of 32-bit numbers, compressed; bytes of equal weight stand together, as the high ones are mostly zero."""
+    data = np.ascontiguousarray(columns, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, rows: int = 1) -> np.ndarray:
+    """What ``pack`` was given, with its number of rows."""
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(rows, -1)
+
+
+def dealt(run: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """A run's windows with their counts, packed in one row per part."""
+    k1, k2, k3 = (c.to_numpy() for c in run.columns)
+    columns = np.stack([half for k in (k1, k2, k3) for half in (k >> 32, k & 0xFFFFFFFF)]).astype("<u4")
+    third = np.where((columns[:2] < COMMON).all(0), columns[2], 0).astype(np.uint64)
+    mixed = (k1.astype(np.uint64) ^ third << np.uint64(8)) * np.uint64(0x9E3779B97F4A7C15)
+    part = (mixed >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    part, columns = part[order], columns[:, order]
+    cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
+    packed = []
+    for start, end in zip(cuts, cuts[1:]):
+        some = columns[:, start:end].copy()
+        some[0, 1:] -= columns[0, start:end - 1]
+        packed.append(pack(some))
+    return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]].astype(np.int32)), pa.array(packed, pa.binary())], names=["part", "windows"])
+
+
 def _word_blocks(docs: DataFrame) -> DataFrame:
     """One row per block and language: the words' numbers from 1, with 0 at each break, and the different words with their counts."""
 
@@ -128,7 +165,7 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
                         numbers, different = numbered(words)
                         broken = np.insert(numbers + 1, np.flatnonzero(np.diff(pieces)) + 1, 0).astype("<u4")
                         yield pa.RecordBatch.from_arrays([
-                            pa.array([next(blocks)]), pa.array([lang]), pa.array([broken.tobytes()]),
+                            pa.array([next(blocks)]), pa.array([lang]), pa.array([pack(broken)]),
                             pa.ListArray.from_arrays([0, len(different)], different.cast(pa.string())),
                             pa.ListArray.from_arrays([0, len(different)], np.bincount(numbers)),
                         ], names=["block", "lang", "numbers", "words", "counts"])
@@ -148,14 +185,14 @@ def windows_of(numbers: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _counted_runs(blocks: DataFrame) -> DataFrame:
-    """Sorted runs of windows with their counts in a task, from blocks with the ids of their known words."""
+def _counted_runs(blocks: DataFrame, parts: int) -> DataFrame:
+    """Windows with their counts in a task, dealt into parts, from blocks with the ids of their known words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = HatTrie()
         for batch in batches:
             for row in range(len(batch)):
-                numbers = np.frombuffer(batch["numbers"][row].as_py(), "<u4")
+                numbers = unpack(batch["numbers"][row].as_py())[0]
                 known = batch["known"][row].values
                 ids = np.zeros(int(numbers.max()) + 1, np.uint32)
                 ids[known.field("number").to_numpy() + 1] = known.field("value").to_numpy()
@@ -163,45 +200,55 @@ def _counted_runs(blocks: DataFrame) -> DataFrame:
                 for at in range(0, len(windows), TASK_WINDOWS // 4):
                     trie.add(windows[at:at + TASK_WINDOWS // 4])
                     if trie.windows > TASK_WINDOWS:
-                        yield from trie.spill(TASK_WINDOWS // 2)
-        yield from trie.spill(0)
+                        yield from (dealt(run, parts) for run in trie.spill(TASK_WINDOWS // 2))
+        yield from (dealt(run, parts) for run in trie.spill(0))
 
-    return blocks.select("numbers", "known").mapInArrow(count, "k1 long, k2 long, k3 long")
+    return blocks.select("numbers", "known").mapInArrow(count, "part int, windows binary")
 
 
 def _merged(runs: DataFrame, least: int) -> DataFrame:
     """Phrases of two words or more that begin at least ``least`` windows, with their number ``n``."""
 
+    def counted(runs: list[np.ndarray]) -> pa.RecordBatch:
+        """The phrases of one part."""
+        ids = np.concatenate(runs, 1).astype(np.int64)
+        k1, k2, k3, n = ids[0] << 32 | ids[1], ids[2] << 32 | ids[3], ids[4] << 32, ids[5]
+        order = np.lexsort((k3, k2, k1))
+        k1, k2, k3, n = k1[order], k2[order], k3[order], n[order]
+        fresh, found = np.zeros(len(n), bool), []
+        fresh[0] = True
+        for length in range(2, LONGEST + 1):
+            # The columns hold two ids each; an odd length leaves the second one out.
+            if length == 2:
+                new, last = k1, k1 & 0xFFFFFFFF
+            elif length < 5:
+                new, last = (k2 >> 32, k2 >> 32) if length == 3 else (k2, k2 & 0xFFFFFFFF)
+            else:
+                new, last = k3, k3
+            fresh = fresh | np.append(True, new[1:] != new[:-1])
+            starts = np.flatnonzero(fresh)
+            sums = np.add.reduceat(n, starts)
+            enough = sums >= least
+            if length == 2:
+                # Other parts may hold more of these, so they are passed on whatever their count.
+                enough |= (k1[starts] >> 32 < COMMON) & (last[starts] < COMMON)
+            enough &= last[starts] > 0
+            chosen = starts[enough]
+            zero = np.zeros(len(chosen), np.int64)
+            second = zero if length == 2 else k2[chosen] >> 32 << 32 if length == 3 else k2[chosen]
+            found.append((k1[chosen], second, k3[chosen] if length == 5 else zero, sums[enough]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=_COUNTED)
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            k1, k2, k3 = (c.to_numpy() for c in batch.columns)
-            k3, n = k3 >> 32 << 32, k3 & 0xFFFFFFFF
-            fresh, found = np.zeros(len(batch), bool), []
-            fresh[0] = True
-            for length in range(2, LONGEST + 1):
-                # The columns hold two ids each; an odd length leaves the second one out.
-                if length == 2:
-                    new, last = k1, k1 & 0xFFFFFFFF
-                elif length < 5:
-                    new, last = (k2 >> 32, k2 >> 32) if length == 3 else (k2, k2 & 0xFFFFFFFF)
-                else:
-                    new, last = k3, k3
-                fresh = fresh | np.append(True, new[1:] != new[:-1])
-                starts = np.flatnonzero(fresh)
-                sums = np.add.reduceat(n, starts)
-                # A phrase at either end may go on in the next batch or task, so it is passed on whatever its count.
-                enough = sums >= least
-                enough[[0, -1]] = True
-                chosen = starts[enough & (last[starts] > 0)]
-                zero = np.zeros(len(chosen), np.int64)
-                second = zero if length == 2 else k2[chosen] >> 32 << 32 if length == 3 else k2[chosen]
-                found.append((k1[chosen], second, k3[chosen] if length == 5 else zero, sums[enough & (last[starts] > 0)]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=_COUNTED)
-
-    ordered = runs.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    return ordered.mapInArrow(merge, "k1 long, k2 long, k3 long, n long").groupBy(*KEY).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        rows = ((part.as_py(), windows.as_py()) for batch in batches for part, windows in zip(*batch.columns))
+        for _, same in groupby(rows, itemgetter(0)):
+            runs = [unpack(windows, 6) for _, windows in same]
+            for run in runs:
+                np.cumsum(run[0], out=run[0])
+            yield counted(runs)
+
+    gathered = runs.repartition("part").sortWithinPartitions("part")
+    return gathered.mapInArrow(merge, "k1 long, k2 long, k3 long, n long").groupBy(*KEY).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _ids() -> F.Column:
@@ -247,7 +294,8 @@ def mine_phrases(docs: DataFrame, work_dir: str, least: int = 100, absorbed_perc
     ).select("lang", "word", "n", (F.col("before") + 1).cast("long").alias("id")), "words")
 
     known = looked_up(blocks, words, F.col("id"), ("lang", "word"))
-    runs = written(_counted_runs(blocks.select("block", "numbers").join(known, "block")), "runs")
+    parts = max(LEAST_PARTS, (totals.agg(F.sum("total")).first()[0] or 0) // PART_WORDS)
+    runs = _counted_runs(blocks.select("block", "numbers").join(known, "block"), parts)
     phrases = written(_merged(runs, least), "phrases")
 
     single = words.select(F.shiftleft("id", 32).alias("k1"), F.lit(0).cast("long").alias("k2"), F.lit(0).cast("long").alias("k3"), "n")
