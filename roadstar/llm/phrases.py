@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstar.llm.running import running_start
-from roadstar.llm.word_blocks import BLOCK_BYTES, block_numbers, looked_up, numbered
+from roadstar.llm.word_blocks import BLOCK_BYTES, block_numbers, numbered
 from roadstar.llm.words import parts, split_words
 
 #: Words of the longest phrase.
@@ -283,17 +283,22 @@ def mine_phrases(docs: DataFrame, work_dir: str, least: int = 100, absorbed_perc
         return spark.read.parquet(f"{work_dir}/{name}")
 
     blocks = written(_word_blocks(docs), "blocks")
-    counted = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy(
-        "lang", F.col("w.words").alias("word")
-    ).agg(F.sum("w.counts").alias("n"))
     totals = written(blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c)).alias("total")), "totals")
-    frequent = written(counted.where(F.col("n") >= least), "frequent")
+    # A word's row lists where blocks refer to it, so blocks' words are shuffled only once.
+    placed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w")).select(
+        "block", "lang", "number", F.col("w.words").alias("word"), F.sum("w.counts").over(Window.partitionBy("lang", "w.words")).alias("n")
+    )
+    frequent = written(placed.where(F.col("n") >= least).groupBy("lang", "word", "n").agg(
+        F.collect_list(F.struct("block", "number")).alias("places")
+    ), "frequent")
     rarity = F.struct(-F.floor(F.log2("n")), F.pmod(F.xxhash64("lang", "word"), F.lit(4096)))
     words = written(running_start(
-        frequent.withColumns({"all": F.lit(0), "one": F.lit(1)}), "all", rarity, ["lang", "word"], "one", "before"
+        frequent.drop("places").withColumns({"all": F.lit(0), "one": F.lit(1)}), "all", rarity, ["lang", "word"], "one", "before"
     ).select("lang", "word", "n", (F.col("before") + 1).cast("long").alias("id")), "words")
 
-    known = looked_up(blocks, words, F.col("id"), ("lang", "word"))
+    known = frequent.join(words.select("lang", "word", "id"), ["lang", "word"]).select("id", F.inline("places")).groupBy("block").agg(
+        F.collect_list(F.struct("number", F.col("id").alias("value"))).alias("known")
+    )
     parts = max(LEAST_PARTS, (totals.agg(F.sum("total")).first()[0] or 0) // PART_WORDS)
     runs = _counted_runs(blocks.select("block", "numbers").join(known, "block"), parts)
     phrases = written(_merged(runs, least), "phrases")

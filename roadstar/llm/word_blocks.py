@@ -1,9 +1,8 @@
-"""Looking up the words of a corpus in a table that Spark joins, without a row per word.
+"""The words of a corpus in blocks, so that Spark handles them without a row per word.
 
 Texts are taken in blocks of a few megabytes.  A block lists its different
-words once and refers to them by number, so a join with a table of words sees
-each word once per block, however often it occurs, and what comes back to a
-block is no larger than the block.  No table of all words has to fit anywhere.
+words once and refers to them by number, so what Spark gathers of a word is one
+row per block, however often it occurs.  No table of all words has to fit anywhere.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 #: Bytes of texts in a block; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 24
@@ -30,15 +27,3 @@ def numbered(words: pa.LargeStringArray) -> tuple[np.ndarray, pa.LargeStringArra
     """The words' numbers, and the different words they stand for."""
     found = words.dictionary_encode()
     return found.indices.to_numpy().astype("<u4"), found.dictionary
-
-
-def looked_up(blocks: DataFrame, table: DataFrame, value: Column, on: tuple[str, ...] = ("word",)) -> DataFrame:
-    """(block, known): for each block the numbers of its words that are in ``table``, each with its ``value``.
-
-    ``blocks`` holds block, words and what else ``on`` names; ``table`` has one
-    row per combination of ``on``.
-    """
-    placed = blocks.select("block", *(c for c in on if c != "word"), F.posexplode("words").alias("number", "word"))
-    return placed.join(table.select(*on, value.alias("value")), list(on)).groupBy("block").agg(
-        F.collect_list(F.struct("number", "value")).alias("known")
-    )
