upsert_staging_latest: reduce new accidents to their latest row once

Symptom: Merging rows into staging shuffled many times what it read.
Evidence: The batch was reduced to one row per accident, written, and then grouped by accident again with the table's rows, even if the table had none of these accidents: 580 of 1441 MB of shuffle over 4.9 million records.
Fix: The step that looks up the years to rewrite also tells whether the table has any of the batch's accidents. If it has none, the batch is added as it is; otherwise rows are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1353 -> 1200 s, shuffle 8.45 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.53 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 6811 -> 6072 s, shuffle 50.89 -> 32.50 GB, spill 26.82 -> 12.99 GB, read 9.70 -> 9.31 GB, longest task 76 -> 70 s, peak JVM execution memory of a task 1879 -> 906 MB; with hot keys, at 1 GB of input CPU 1336 -> 1166 s, shuffle 8.41 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.53 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 705 -> 738 MB.

@@ -80,10 +80,15 @@ def merge_into_staging(incoming: DataFrame, table: str, work_dir: str) -> None:
     ids = batch.select(F.col("id").alias("_id"))
     same = F.col("id").eqNullSafe(F.col("_id"))
     current = spark.table(table)
-    held = current.join(ids, same, "left_semi").select("ano")
-    years = [r.ano for r in held.union(batch.select("ano")).distinct().collect()]
+    held = current.join(ids, same, "left_semi").select("ano", F.lit(True).alias("held"))
+    touched = held.union(batch.select("ano", F.lit(False))).distinct().collect()
+    years = list({r.ano for r in touched})
     old = current.where(F.col("ano").isin(years))
-    merged = old.join(ids, same, "left_anti").unionByName(merge_latest(old.join(ids, same, "left_semi"), batch))
+    if any(r.held for r in touched):
+        merged = old.join(ids, same, "left_anti").unionByName(merge_latest(old.join(ids, same, "left_semi"), batch))
+    else:
+        # The table has none of these ids, so the batch's rows are the latest already.
+        merged = old.unionByName(batch)
     merged.hint("rebalance", "ano").write.partitionBy("ano").parquet(f"{work_dir}/years")
     if not years:
         return

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from roadstar.sources import staging
 from roadstar.sources.staging import (
     VERSIONED_SCHEMA, append_staging, create_staging, merge_into_staging, read_staging, truncate_staging, work_database,
 )
@@ -46,6 +47,16 @@ def test_corrections_replace_insert_and_move(spark):
     assert _files(spark, table, 2017) == untouched
 
 
+def test_rows_of_new_accidents_are_reduced_once(spark, monkeypatch):
+    existing, merge = [], staging.merge_latest
+    monkeypatch.setattr(staging, "merge_latest", lambda old, rows: existing.append(old) or merge(old, rows))
+    table = _table(spark, unique_name("staging_merge"))
+    merge_into_staging(_rows(spark, (1, 2017, 0, 1)), table, new_run_dir(spark, "merge-test"))
+    merge_into_staging(_rows(spark, (2, 2017, 5, 1), (2, 2017, 6, 2), (None, 2018, 7, 1)), table, new_run_dir(spark, "merge-test"))
+    assert existing == [None, None]
+    assert _held(spark, table) == [(0, 2018, 7), (1, 2017, 0), (2, 2017, 6)]
+
+
 def test_merging_no_rows_changes_nothing(spark):
     table = _table(spark, unique_name("staging_merge"))
     merge_into_staging(_rows(spark), table, new_run_dir(spark, "merge-test"))
