load_star_partial_keys: clean the records once, in code the JVM compiles

Symptom: Building facts with partial keys took far more CPU time than its joins need.
Evidence: The raw text was cleaned five times, once for the facts and each dimension. The joins' tests for NULL repeated the cleaning of the facts, in a method of 27,219 bytes; the JVM only interprets methods above 8,000. That stage took 335 of 602 CPU seconds over 4.9 million records.
Fix: Cleaned rows are written once and read by all five. Join attributes become columns before they are hashed, and rows with NULL in them are dropped first, so the longest method has 7,786 bytes. Keys and results stay the same.
Effect: at 1 GB of input CPU 2078 -> 1115 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.82 GB, longest task 79 -> 34 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 11691 -> 6350 s, shuffle 11.23 -> 10.67 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.91 GB, longest task 108 -> 86 s, peak JVM execution memory of a task 312 -> 470 MB; with hot keys, at 1 GB of input CPU 2132 -> 1082 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 83 -> 34 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -35,3 +35,12 @@ def encode_attributes(*cols: Column | str) -> Column:
 def member_key(*cols: Column | str) -> Column:
     """Non-negative 63-bit key of a tuple of attributes (NULL equals NULL)."""
     return F.xxhash64(encode_attributes(*cols)).bitwiseAND(F.lit(_POSITIVE))
+
+
+def filled_member_key(*cols: Column | str) -> Column:
+    """:func:`member_key` of attributes that are not NULL, in less generated code."""
+    parts = []
+    for c in cols:
+        s = _col(c).cast("string")
+        parts += [F.lit("|"), F.length(s).cast("string"), F.lit(":"), s]
+    return F.xxhash64(F.concat(*parts[1:])).bitwiseAND(F.lit(_POSITIVE))

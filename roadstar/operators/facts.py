@@ -12,6 +12,7 @@ a load keyed this way inflates the counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstar.functions import member_key
+from roadstar.functions.keys import filled_member_key
 from roadstar.operators.dimensions import DIMENSIONS
 from roadstar.schemas import DIMENSION_TABLES, FT_SINISTROS
 
@@ -79,12 +81,14 @@ def partial_members(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _partial_key(table: str, attributes: list[Column]) -> Column:
-    """The attributes that partial keys compare as one hash; NULL, which equals nothing, if one of them is NULL."""
-    spec = DIMENSIONS[table]
-    derived = dict(zip(spec.attribute_names, attributes))
-    compared = [derived[n] for n in spec.partial]
-    return F.when(reduce(and_, (c.isNotNull() for c in compared)), member_key(*compared)).alias(f"_{table}")
+def _partial_key(table: str, prefix: str = "") -> Column:
+    """The attributes that partial keys compare, columns named ``prefix`` and attribute, as one hash."""
+    return filled_member_key(*(prefix + n for n in DIMENSIONS[table].partial)).alias(f"_{table}")
+
+
+def _filled(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows without NULL in the named columns."""
+    return rows.where(reduce(and_, (F.col(n).isNotNull() for n in names)))
 
 
 def build_partial_fact(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -95,11 +99,15 @@ def build_partial_fact(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFra
     and municipality; conditions: four of six attributes; cause: all three).
     Rows travel with a hash of these columns instead of their texts.  Times and
     locations are as many as rows, so neither side of their joins is broadcast.
+    The attributes become columns before they are hashed, as a hash names each
+    of them several times and would derive it anew each time.
     The conditions join, which multiplies rows, runs last.
     """
-    rows = staged.select(*(_partial_key(t, spec.attributes()) for t, spec in DIMENSIONS.items()), *_measures())
+    derived = staged.select(*partial_attributes(staged), *_measures())
+    compared = [f"_{t}_{n}" for t, spec in DIMENSIONS.items() for n in spec.partial]
+    rows = _filled(derived, compared).select(*(_partial_key(t, f"_{t}_") for t in DIMENSIONS), "id_original", *MEASURES)
     for table in ["dm_tempo", "dm_local", "dm_causa", "dm_condicoes"]:
         spec = DIMENSIONS[table]
-        members = dims[table].select(spec.key, _partial_key(table, [F.col(n) for n in spec.attribute_names]))
+        members = _filled(dims[table], spec.partial).select(spec.key, _partial_key(table))
         rows = rows.join(members.hint("merge") if table in ("dm_tempo", "dm_local") else members, f"_{table}").drop(f"_{table}")
     return rows.select(fact_row_key().alias("sk_sinistro"), *FACT_COLUMNS[1:])

@@ -411,7 +411,10 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_star_partial_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table built with partial join keys (plain equality on a subset of attributes)."""
-    return build_partial_star(staged(spark, folder)).ft_sinistros
+    # Written first: the joins' tests for NULL would otherwise reach the raw text and clean it once more.
+    path = f"{new_run_dir(spark, 'staging')}/staging_sinistros"
+    staged(spark, folder).write.parquet(path)
+    return build_partial_star(spark.read.parquet(path)).ft_sinistros
 
 
 def append_batch_to_star(spark: SparkSession, folder: str) -> DataFrame:

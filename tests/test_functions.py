@@ -120,3 +120,11 @@ def test_missing_tokens_become_null(spark):
     values = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None", "#N/A", "n/a", "", " NA", "x", None]
     out = mapped(spark, values, null_if_missing)
     assert [out[v] for v in values] == [None] * 10 + [" NA", "x", None]
+
+
+def test_key_of_filled_attributes_equals_the_member_key(spark):
+    from roadstar.functions.keys import filled_member_key, member_key
+
+    rows = spark.createDataFrame([(1, "a|", "b"), (-20, "", "ã:1"), (116, "~", "|")], "n int, s string, t string")
+    assert rows.where(filled_member_key("n", "s", "t") != member_key("n", "s", "t")).count() == 0
+    assert rows.where(filled_member_key("s") != member_key("s")).count() == 0

@@ -75,6 +75,16 @@ def test_staging_code_is_short_enough_to_be_compiled(spark, folder, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_partial_key_code_is_short_enough_to_be_compiled(spark, folder, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # An adaptive plan shows its code only after it ran.
+    try:
+        jobs.load_star_partial_keys(spark, folder).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_adding_to_a_star_broadcasts_no_members(spark, folder):
     star, place = jobs.star(spark, folder), new_run_dir(spark, "star")
     warehouse.write_star(star, place)
